@@ -153,12 +153,22 @@ def fit_idf(train_hashed: DataFrame, min_doc_freq: int = MIN_DF, input_col: str
     return IDF(minDocFreq=min_doc_freq, inputCol=input_col, outputCol=output_col).fit(train_hashed)
 
 
-def idf_frame(spark: SparkSession, model: IDFModel) -> DataFrame:
-    """The fitted weights as rows: bucket, df, idf."""
-    weights = model.idf.toArray().tolist()
-    dfs = list(model.docFreq)
-    rows = [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(dfs, weights))]
-    return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
+def idf_table(train_hashed: DataFrame, min_doc_freq: int = MIN_DF, num_buckets: int = NUM_BUCKETS,
+              input_col: str = "raw") -> DataFrame:
+    """Every bucket's train document frequency and weight: bucket, df, idf.
+
+    ``df`` is exact for every bucket, including those under the threshold whose
+    weight is zero.  It is one aggregation over the stored vector entries; the
+    bucket range is generated, not collected.
+    """
+    spark = train_hashed.sparkSession
+    n_docs = train_hashed.count()
+    entries = long_form(train_hashed, input_col, [], "bucket", "count")
+    dfs = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    buckets = spark.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
+    df = F.coalesce(F.col("df"), F.lit(0)).cast("bigint")
+    weight = F.when(df >= min_doc_freq, F.log((F.lit(n_docs) + 1.0) / (df + 1.0))).otherwise(F.lit(0.0))
+    return buckets.join(dfs, "bucket", "left").select("bucket", df.alias("df"), weight.alias("idf"))
 
 
 def long_form(df: DataFrame, vector: str, keys: list[str], index_name: str, value_name: str,
@@ -166,7 +176,7 @@ def long_form(df: DataFrame, vector: str, keys: list[str], index_name: str, valu
     """Explode a vector column into one row per stored entry: keys, index, value."""
     u = F.unwrap_udt(F.col(vector))
     dense = u["type"] == F.lit(1)
-    indices = F.when(dense, F.sequence(F.lit(0), u["size"] - 1)).otherwise(u["indices"])
+    indices = F.when(dense, F.sequence(F.lit(0), F.size(u["values"]) - 1)).otherwise(u["indices"])
     pairs = F.arrays_zip(indices.alias("i"), u["values"].alias("v"))
     out = df.select(*keys, F.explode(pairs).alias("e")).select(
         *keys, F.col("e.i").cast("int").alias(index_name), F.col("e.v").alias(value_name)

@@ -82,8 +82,12 @@ def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFra
     within = Window.partitionBy(*keys, "rng").orderBy(F.col(SCORE).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # Null-safe on the keys: documents without a key value form a group of their own.
+    r, o = ranged.alias("r"), offsets.alias("o")
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys] + [F.col("r.rng") == F.col("o.rng")]
+    joined = r.join(o, cond, "inner").select("r.*", "o.op", "o.on", "o.P", "o.Nn")
     return (
-        ranged.join(offsets, on=[*keys, "rng"], how="inner")
+        joined
         .withColumn("tp", F.col("op") + F.sum(POS).over(within))
         .withColumn("fp", F.col("on") + F.sum(NEG).over(within))
         .drop("op", "on")

@@ -85,8 +85,7 @@ def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Inverse document frequency of every bucket over the train documents."""
-    model = fx.fit_idf(fx.hashed_counts(_train_docs(spark, folder)))
-    return fx.idf_frame(spark, model)
+    return fx.idf_table(fx.hashed_counts(_train_docs(spark, folder)))
 
 
 def tfidf_vectorize(spark: SparkSession, folder: str) -> DataFrame:
