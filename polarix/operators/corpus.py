@@ -51,12 +51,12 @@ def reject_reason(parsed: DataFrame) -> DataFrame:
 def validated_lines(lines: DataFrame, mode: str = CSV) -> DataFrame:
     """One row per distinct line id with its parse and its reject reason.
 
-    Lines are parsed before deduplication: copies parse alike, and the shuffle
-    then carries only the fields later steps need instead of the whole line.
+    Repeats are dropped first, on the raw line: the shuffle then spreads the
+    regular-expression work over all cores even when the input arrives in a
+    few large row groups, and copies are never parsed twice.
     """
     keep = ["line_id", "split", "file_name", "line_no", "value"]
-    parsed = reject_reason(parse_lines(lines.select(*keep), mode))
-    return distinct_lines(parsed)
+    return reject_reason(parse_lines(distinct_lines(lines.select(*keep)), mode))
 
 
 def to_corpus(validated: DataFrame) -> DataFrame:

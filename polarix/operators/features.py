@@ -9,6 +9,7 @@ for inspection and SQL.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IDFModel
@@ -80,7 +81,19 @@ class Vocabulary:
     dfs: list[int]
 
     def model(self, input_col: str = "filtered", output_col: str = "features") -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(self.terms, inputCol=input_col, outputCol=output_col)
+        """A count vectoriser with exactly this vocabulary, in this order.
+
+        The terms reach the JVM as one newline-joined string split there, one
+        call instead of one call per term.
+        """
+        jvm = SparkSession.getActiveSession().sparkContext._jvm
+        java_terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self.terms))
+        java_model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(
+            f"CountVectorizerModel_{uuid.uuid4().hex[:12]}", java_terms
+        )
+        model = CountVectorizerModel(java_model)
+        model._transfer_params_from_java()
+        return model.setInputCol(input_col).setOutputCol(output_col)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = "term string, term_index int, total bigint, df bigint"

@@ -64,7 +64,9 @@ def indicative_terms(spark: SparkSession, folder: str, top: int = 25) -> DataFra
     table = fit_naive_bayes_counts(spark, folder)
     good = table.select(F.lit("good").alias("class"), "term", (F.col("theta_good") - F.col("theta_bad")).alias("log_ratio"))
     bad = table.select(F.lit("bad").alias("class"), "term", (F.col("theta_bad") - F.col("theta_good")).alias("log_ratio"))
-    order = Window.partitionBy("class").orderBy(F.col("log_ratio").desc(), F.col("term").asc())
+    # Equal ratios reached through different counts differ in their last bits;
+    # ranking on 9 decimals lets such ties fall back to the term order.
+    order = Window.partitionBy("class").orderBy(F.round("log_ratio", 9).desc(), F.col("term").asc())
     ranked = good.unionByName(bad).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select("class", "rank", "term", "log_ratio")
 

@@ -260,7 +260,7 @@ ratios AS (
   SELECT 'bad' AS class, term, theta_bad - theta_good AS log_ratio FROM model
 )
 SELECT class, rank, term, log_ratio FROM (
-  SELECT *, (row_number() OVER (PARTITION BY class ORDER BY log_ratio DESC, term ASC))::INTEGER AS rank FROM ratios
+  SELECT *, (row_number() OVER (PARTITION BY class ORDER BY round(log_ratio, 9) DESC, term ASC))::INTEGER AS rank FROM ratios
 ) WHERE rank <= 25"""
 
 
