@@ -39,11 +39,16 @@ def score_points(scored: DataFrame, score: str | Column, label: str = "label", k
     )
 
 
+# Score points one task may take in a single range; above that, ranges split them.
+POINTS_PER_RANGE = 2_000_000
+
+
 def _range_count(points: DataFrame, ranges: int | None) -> int:
+    """Number of score ranges: as requested, else from the counted points."""
     if ranges:
         return max(1, ranges)
-    spark = points.sparkSession
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4096))
+    n = points.count()
+    return max(1, min(-(-n // POINTS_PER_RANGE), 65536))
 
 
 def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFrame:
@@ -56,7 +61,8 @@ def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFra
     n = _range_count(points, ranges)
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        cuts = points.agg(F.percentile_approx(SCORE, probs, max(10000, 10 * n)).alias("c")).first()["c"]
+        accuracy = max(10000, 10 * n)
+        cuts = points.agg(F.percentile_approx(SCORE, probs, accuracy).alias("c")).first()["c"]
         cuts = sorted({float(c) for c in (cuts or []) if c is not None})
     else:
         cuts = []
@@ -136,7 +142,11 @@ def areas(scored: DataFrame, score: str | Column, label: str = "label", keys=(),
 
 def area_values(scored: DataFrame, score: str | Column, label: str = "label") -> tuple[float, float, int, int]:
     """(pr, auc, docs, positives) for a whole scored set; an empty set gives zeros."""
-    row = areas(scored, score, label).first()
+    points = score_points(scored, score, label).persist()
+    try:
+        row = areas_from_points(points).first()
+    finally:
+        points.unpersist()
     if row is None:
         return 0.0, 0.0, 0, 0
     return float(row["pr"]), float(row["auc"]), int(row["docs"]), int(row["positives"])
@@ -178,9 +188,10 @@ def binned_areas(scored: DataFrame, score: str | Column, label: str = "label", n
     points = score_points(scored, score, label)
     distinct = points.count()
     grouping = distinct // num_bins if num_bins > 0 else 0
+    ranges = max(1, -(-distinct // POINTS_PER_RANGE))
     if grouping < 2:
-        return areas_from_points(points, ranges=1 if distinct < 100000 else None)
-    ranked = cumulative(points.withColumn("_one", F.lit(1)), ranges=None)
+        return areas_from_points(points, ranges=ranges)
+    ranked = cumulative(points.withColumn("_one", F.lit(1)), ranges=ranges)
     # The running count of distinct scores gives each point its 0-based rank.
     within = Window.partitionBy("rng").orderBy(F.col(SCORE).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polarix.operators import corpus as corpus_ops
 from polarix.operators import metrics, models
-from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, persisted
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, persisted, sized
 from polarix.sources import lines as src
 from polarix.sources import report as report_sink
 from polarix.sources.workspace import new_folder
@@ -21,7 +21,7 @@ class BayesRun:
         self.docs = docs if docs is not None else documents(spark, folder)
         with persisted(only(self.docs, src.TRAIN).select("doc_id", "label", "filtered")) as train:
             self.features = Featurizer(kind, train)
-            self.model = models.fit_bayes(self.features.transform(train))
+            self.model = models.fit_bayes(sized(self.features.transform(train), train.count()))
 
     def table(self) -> DataFrame:
         return models.bayes_table(self.spark, self.model, self.features.index_name)

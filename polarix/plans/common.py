@@ -26,6 +26,19 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         df.unpersist()
 
 
+# Documents per partition of the cached feature vectors.  Iterative fits run one
+# job per optimiser step, so tiny partitions cost more in task overhead than
+# they gain in parallelism; sparse vectors of this many reviews stay well under
+# the memory of one task.
+DOCS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame, rows: int, per_partition: int = DOCS_PER_PARTITION) -> DataFrame:
+    """Merge partitions (without a shuffle) so each holds about ``per_partition`` rows."""
+    wanted = max(1, -(-rows // per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def labelled_lines(spark: SparkSession, folder: str, splits=(src.TRAIN, src.TEST)) -> DataFrame:
     readers = {src.TRAIN: src.read_train, src.TEST: src.read_test}
     frames = [readers[s](spark, folder) for s in splits]

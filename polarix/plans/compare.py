@@ -20,7 +20,7 @@ from polarix.operators import corpus as corpus_ops
 from polarix.operators import features as fx
 from polarix.operators import metrics
 from polarix.plans.classifiers import FITTERS, SCORERS
-from polarix.plans.common import COUNTS, TFIDF, Featurizer, labelled_lines, only
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, labelled_lines, only, sized
 from polarix.sources import lines as src
 from polarix.sources import report as report_sink
 from polarix.sources.workspace import new_folder
@@ -57,13 +57,15 @@ class CellTiming:
 class FeatureSet:
     """Cached vectors of one feature kind for both splits."""
 
-    def __init__(self, kind: str, docs: DataFrame):
+    def __init__(self, kind: str, docs: DataFrame, counts: dict[str, int]):
         start = time.perf_counter()
         train_docs = only(docs, src.TRAIN)
         self.featurizer = Featurizer(kind, train_docs)
         cols = ["doc_id", "label", "features"]
-        self.train = self.featurizer.transform(train_docs).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = self.featurizer.transform(only(docs, src.TEST)).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        train = self.featurizer.transform(train_docs).select(*cols)
+        test = self.featurizer.transform(only(docs, src.TEST)).select(*cols)
+        self.train = sized(train, counts.get(src.TRAIN, 0)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.test = sized(test, counts.get(src.TEST, 0)).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
         self.test.count()
         self.seconds = time.perf_counter() - start
@@ -94,10 +96,11 @@ def run_cells(spark: SparkSession, docs: DataFrame, cells=None) -> list[CellTimi
     results: dict[tuple[str, str], CellTiming] = {}
     docs = docs.select("doc_id", "split", "label", "filtered").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts = {r["split"]: r["count"] for r in docs.groupBy("split").count().collect()}
         for feature_name, kind in FEATURES:
             if kind not in kinds_needed:
                 continue
-            fs = FeatureSet(kind, docs)
+            fs = FeatureSet(kind, docs, counts)
             try:
                 for model_name, key, score_col in MODELS:
                     if wanted is not None and (key, kind) not in wanted:
