@@ -6,11 +6,12 @@ message, and nothing assumes the messages arrive in order.
 
 Redeliveries are exact copies of a message, so a copy carries the same
 ``event_id`` and the same ``arrival_time`` as the original.  Outputs are
-partitioned by batch and by arrival hour; each micro-batch drops repeats within
+partitioned by batch and by arrival day; each micro-batch drops repeats within
 itself and then anti-joins its ids with the ids earlier batches wrote for the
-arrival hours it touches.  That reads a few hour partitions of one id column,
-needs no streaming state that grows with the stream, and stays exact however
-far out of order a copy arrives.
+arrival days and arrival-time range it touches.  Partition pruning and Parquet
+row-group statistics keep that lookup to a narrow slice of one id column; it
+needs no streaming state that grows with the stream and stays exact however far
+out of order a copy arrives.
 
 Each micro-batch is written by ``foreachBatch`` into a folder named after its
 batch id, replacing whatever an interrupted attempt left there.  A restart from
@@ -31,7 +32,7 @@ from polarix.functions import records
 from polarix.functions.text import normalize
 from polarix.operators import features as fx
 from polarix.operators import metrics, models
-from polarix.plans.common import COUNTS, Featurizer, documents, persisted
+from polarix.plans.common import COUNTS, Featurizer, documents, persisted, sized
 from polarix.sources import lines as src
 from polarix.sources.workspace import new_folder
 
@@ -59,11 +60,12 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    return parse_events(events).withColumn("arrival_hour", F.date_format("arrival_time", "yyyy-MM-dd-HH"))
+    return parse_events(events).withColumn("arrival_day", F.date_format("arrival_time", "yyyy-MM-dd"))
 
 
-def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, hours: list[str]) -> DataFrame | None:
-    """Ids that earlier batches wrote for the given arrival hours (partition-pruned)."""
+def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, days: list[str],
+                  first, last) -> DataFrame | None:
+    """Ids that earlier batches wrote for the given arrival days and time range."""
     seen = None
     for table in tables:
         try:
@@ -72,7 +74,11 @@ def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, hours:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 continue
             raise
-        ids = written.where((F.col("batch_id") < batch_id) & F.col("arrival_hour").isin(hours)).select("event_id")
+        ids = written.where(
+            (F.col("batch_id") < batch_id)
+            & F.col("arrival_day").isin(days)
+            & F.col("arrival_time").between(F.lit(first), F.lit(last))
+        ).select("event_id")
         seen = ids if seen is None else seen.unionByName(ids)
     return seen
 
@@ -80,8 +86,11 @@ def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, hours:
 def fresh_messages(spark: SparkSession, batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
     """The messages of a micro-batch that no earlier batch has written."""
     unique = batch.dropDuplicates(["event_id"])
-    hours = [r[0] for r in unique.select("arrival_hour").distinct().collect()]
-    seen = _previous_ids(spark, tables, batch_id, hours)
+    span = unique.groupBy("arrival_day").agg(F.min("arrival_time").alias("a"), F.max("arrival_time").alias("b")).collect()
+    if not span:
+        return unique
+    days = [r["arrival_day"] for r in span]
+    seen = _previous_ids(spark, tables, batch_id, days, min(r["a"] for r in span), max(r["b"] for r in span))
     return unique if seen is None else unique.join(seen, "event_id", "left_anti")
 
 
@@ -97,10 +106,15 @@ class StreamOutputs:
         return self.path("checkpoint")
 
 
-def _overwrite(df: DataFrame, table: str, batch_id: int, by_hour: bool = True) -> None:
-    writer = df.write.mode("overwrite")
-    if by_hour:
-        writer = writer.partitionBy("arrival_hour")
+# Messages per write task: a micro-batch is spread over the days it touches,
+# so fewer, fuller tasks keep the number of files per batch small.
+MESSAGES_PER_TASK = 1_000_000
+
+
+def _overwrite(df: DataFrame, table: str, batch_id: int, rows: int | None = None) -> None:
+    writer = (sized(df, rows, MESSAGES_PER_TASK) if rows is not None else df).write.mode("overwrite")
+    if rows is not None:
+        writer = writer.partitionBy("arrival_day")
     writer.parquet(os.path.join(table, f"batch_id={batch_id}"))
 
 
@@ -128,10 +142,11 @@ def run_ingest(spark: SparkSession, events: DataFrame, out: StreamOutputs, trigg
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = fresh_messages(spark, batch, batch_id, [clean_table, quarantine_table])
         with persisted(fresh, StorageLevel.MEMORY_AND_DISK) as b:
-            clean_cols = [c.split(" ")[0] for c in CLEAN_SCHEMA.split(", ")] + ["arrival_hour"]
-            _overwrite(b.where(F.col("reason").isNull()).select(*clean_cols), clean_table, batch_id)
-            _overwrite(b.where(F.col("reason").isNotNull()).select("event_id", "value", "reason", "arrival_time", "arrival_hour"),
-                       quarantine_table, batch_id)
+            rows = b.count()
+            clean_cols = [c.split(" ")[0] for c in CLEAN_SCHEMA.split(", ")] + ["arrival_day"]
+            _overwrite(b.where(F.col("reason").isNull()).select(*clean_cols), clean_table, batch_id, rows)
+            _overwrite(b.where(F.col("reason").isNotNull()).select("event_id", "value", "reason", "arrival_time", "arrival_day"),
+                       quarantine_table, batch_id, rows)
 
     query = (
         clean_events(events).writeStream.foreachBatch(write_batch)
@@ -171,14 +186,14 @@ def run_scoring(spark: SparkSession, events: DataFrame, scorer: IncomingScorer,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = fresh_messages(spark, batch, batch_id, [scores_table])
-        cols = ["event_id", "label", "margin", "probability", "prediction", "arrival_hour"]
+        cols = ["event_id", "label", "margin", "probability", "prediction", "arrival_time", "arrival_day"]
         with persisted(fresh.select(*cols)) as b:
-            _overwrite(b.drop("label"), scores_table, batch_id)
+            _overwrite(b.drop("label"), scores_table, batch_id, b.count())
             if running_areas:
                 labelled = b.where(F.col("label").isNotNull())
                 points = metrics.score_points(labelled, metrics.rounded("margin"), "label")
-                _overwrite(points, points_table, batch_id, by_hour=False)
-                _overwrite(current_areas(spark, points_table), areas_table, batch_id, by_hour=False)
+                _overwrite(points, points_table, batch_id)
+                _overwrite(current_areas(spark, points_table), areas_table, batch_id)
 
     query = (
         scored.writeStream.foreachBatch(write_batch)
