@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from polarix.operators import models
-from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, persisted, sized
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, persisted, sized, spread
 from polarix.sources import lines as src
 
 FITTERS = {
@@ -33,7 +33,10 @@ class ModelRun:
         self.docs = docs if docs is not None else documents(spark, folder, splits=splits)
         with persisted(only(self.docs, src.TRAIN).select("doc_id", "label", "filtered")) as train:
             self.features = Featurizer(kind, train)
-            with persisted(sized(self.features.transform(train), train.count())) as vectors:
+            rows = train.count()
+            vectors = self.features.transform(train)
+            layout = spread(vectors, rows) if model == "forest" else sized(vectors, rows)
+            with persisted(layout) as vectors:
                 self.model = FITTERS[model](vectors)
 
     def score(self, docs: DataFrame) -> DataFrame:

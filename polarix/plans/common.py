@@ -39,6 +39,16 @@ def sized(df: DataFrame, rows: int, per_partition: int = DOCS_PER_PARTITION) ->
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
+def spread(df: DataFrame, rows: int, per_partition: int = DOCS_PER_PARTITION) -> DataFrame:
+    """At least one partition per core for compute-bound fits such as tree growing.
+
+    Histogram aggregation does real work per row, so unlike the overhead-bound
+    linear optimisers it gains from every core even on small inputs.
+    """
+    wanted = max(-(-rows // per_partition), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def labelled_lines(spark: SparkSession, folder: str, splits=(src.TRAIN, src.TEST)) -> DataFrame:
     readers = {src.TRAIN: src.read_train, src.TEST: src.read_test}
     frames = [readers[s](spark, folder) for s in splits]

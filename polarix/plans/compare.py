@@ -20,7 +20,7 @@ from polarix.operators import corpus as corpus_ops
 from polarix.operators import features as fx
 from polarix.operators import metrics
 from polarix.plans.classifiers import FITTERS, SCORERS
-from polarix.plans.common import COUNTS, TFIDF, Featurizer, labelled_lines, only, sized
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, labelled_lines, only, persisted, sized, spread
 from polarix.sources import lines as src
 from polarix.sources import report as report_sink
 from polarix.sources.workspace import new_folder
@@ -64,7 +64,8 @@ class FeatureSet:
         cols = ["doc_id", "label", "features"]
         train = self.featurizer.transform(train_docs).select(*cols)
         test = self.featurizer.transform(only(docs, src.TEST)).select(*cols)
-        self.train = sized(train, counts.get(src.TRAIN, 0)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.train_rows = counts.get(src.TRAIN, 0)
+        self.train = sized(train, self.train_rows).persist(StorageLevel.MEMORY_AND_DISK)
         self.test = sized(test, counts.get(src.TEST, 0)).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
         self.test.count()
@@ -77,7 +78,11 @@ class FeatureSet:
 
 def run_cell(model_key: str, score_col: str, features: FeatureSet, model_name: str, feature_name: str) -> CellTiming:
     start = time.perf_counter()
-    model = FITTERS[model_key](features.train)
+    if model_key == "forest":
+        with persisted(spread(features.train, features.train_rows)) as train:
+            model = FITTERS[model_key](train)
+    else:
+        model = FITTERS[model_key](features.train)
     fitted = time.perf_counter()
     scored = SCORERS[model_key](model, features.test).select("label", score_col).persist(StorageLevel.MEMORY_AND_DISK)
     scored.count()
