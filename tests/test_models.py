@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.linalg import Vectors
 
@@ -109,3 +110,24 @@ def test_forest_separates_separable_data(spark):
     model = models.fit_forest(df, trees=5, depth=2)
     scored = models.score_forest(model, df).collect()
     assert all(r["prediction"] == r["label"] for r in scored)
+
+
+def test_svm_objective_within_one_percent_of_long_run(spark, data_dir):
+    import os
+
+    from pyspark.ml.classification import LinearSVC
+
+    from polarix.plans.common import TFIDF, Featurizer, documents, only
+
+    docs = documents(spark, os.path.join(data_dir, "sf0.01"), splits=("train",)).select("doc_id", "label", "filtered")
+    train = Featurizer(TFIDF, only(docs.withColumn("split", F.lit("train")), "train")).transform(docs)
+    train = train.coalesce(1).persist()
+    rows = train.select("label", "features").collect()
+    X = np.array([r["features"].toArray() for r in rows])
+    y = np.array([r["label"] for r in rows])
+    default = models.fit_svm(train)
+    long_run = LinearSVC(maxIter=1000, regParam=0.1, tol=1e-12).fit(train)
+    got = objective_svm(X, y, default.coefficients.toArray(), default.intercept, 0.1)
+    best = objective_svm(X, y, long_run.coefficients.toArray(), long_run.intercept, 0.1)
+    train.unpersist()
+    assert got <= best * 1.01
