@@ -35,7 +35,7 @@ def strip_line(value: Column) -> Column:
     return F.regexp_replace(no_bom, r"\r\z", "")
 
 
-def _has_fields(value: Column, n: int) -> Column:
+def has_fields(value: Column, n: int) -> Column:
     """True when a well-formed line has more than ``n`` fields."""
     return value.rlike(rf"\A(?:(?:{FIELD}),){{{n}}}")
 
@@ -55,7 +55,7 @@ def csv_status(value: Column) -> Column:
     """'malformed', 'too_few_fields' (fewer than three fields) or 'ok'."""
     return (
         F.when(~value.rlike(RECORD), F.lit(MALFORMED))
-        .when(~_has_fields(value, 2), F.lit(TOO_FEW_FIELDS))
+        .when(~has_fields(value, 2), F.lit(TOO_FEW_FIELDS))
         .otherwise(F.lit(OK))
     )
 
@@ -71,7 +71,7 @@ def csv_columns(value: Column) -> dict[str, Column]:
         "status": status,
         "label_raw": F.when(ok, csv_field(value, 0)),
         "text": F.when(ok, csv_field(value, 2)),
-        "product": F.when(ok & _has_fields(value, 3), csv_field(value, 3)),
+        "product": F.when(ok & has_fields(value, 3), csv_field(value, 3)),
     }
 
 

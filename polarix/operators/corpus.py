@@ -59,14 +59,26 @@ def validated_lines(lines: DataFrame, mode: str = CSV) -> DataFrame:
     return reject_reason(parse_lines(distinct_lines(lines.select(*keep)), mode))
 
 
-def to_corpus(validated: DataFrame) -> DataFrame:
-    """Valid lines as corpus rows: doc_id, split, label, normalised text, product."""
-    product = F.col("product") if "product" in validated.columns else F.lit(None).cast("string")
-    return validated.where(F.col("reason").isNull()).select(
+def to_corpus(validated: DataFrame, mode: str = CSV) -> DataFrame:
+    """Valid lines as corpus rows: doc_id, split, label, normalised text, product.
+
+    Fields are read again from the raw line without the parse-status guards:
+    the rows are already known to be valid, and this keeps the optimiser from
+    evaluating the record pattern twice (once for the filter, once here).
+    """
+    valid = validated.where(F.col("reason").isNull())
+    if mode == CSV:
+        line = records.strip_line(F.col("value"))
+        label_raw = records.csv_field(line, 0)
+        text = records.csv_field(line, 2)
+        product = F.when(records.has_fields(line, 3), records.csv_field(line, 3))
+    else:
+        label_raw, text, product = F.col("label_raw"), F.col("text"), F.lit(None).cast("string")
+    return valid.select(
         F.col("line_id").alias("doc_id"),
         "split",
-        records.encode_label(F.col("label_raw")).alias("label"),
-        normalize(F.col("text")).alias("text"),
+        records.encode_label(label_raw).alias("label"),
+        normalize(text).alias("text"),
         product.alias("product"),
     )
 
@@ -80,7 +92,7 @@ def to_quarantine(validated: DataFrame) -> DataFrame:
 
 def prepare_corpus(lines: DataFrame, mode: str = CSV) -> DataFrame:
     """The corpus as a lazy plan, without writing the quarantine."""
-    return to_corpus(validated_lines(lines, mode))
+    return to_corpus(validated_lines(lines, mode), mode)
 
 
 def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str = CSV) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +108,7 @@ def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str =
         corpus_path = os.path.join(folder, "corpus")
         quarantine_path = os.path.join(folder, "quarantine")
         to_quarantine(validated).write.mode("errorifexists").parquet(quarantine_path)
-        to_corpus(validated).write.mode("errorifexists").parquet(corpus_path)
+        to_corpus(validated, mode).write.mode("errorifexists").parquet(corpus_path)
     finally:
         validated.unpersist()
     return spark.read.parquet(corpus_path), spark.read.parquet(quarantine_path)

@@ -115,23 +115,28 @@ def fit_vocabulary(train_stats: DataFrame, size: int = VOCAB_SIZE, min_df: int =
     ordered top-k only merges candidates near the cut instead of ``size`` rows
     from every partition.  Only the chosen terms reach the driver.
     """
-    candidates = train_stats.where(F.col("df") >= min_df)
-    levels = candidates.groupBy(_octave(F.col("total")).alias("level")).count().collect()
-    threshold = None
-    kept = 0
-    for row in sorted(levels, key=lambda r: r["level"], reverse=True):
-        kept += row["count"]
-        threshold = row["level"]
-        if kept >= size:
-            break
-    if threshold is None:
-        raise ValueError(f"empty vocabulary: no term is in {min_df} or more training documents")
-    top = (
-        candidates.where(_octave(F.col("total")) >= threshold)
-        .orderBy(F.col("total").desc(), F.col("term").asc())
-        .limit(size)
-        .collect()
-    )
+    # The candidate terms are read twice (histogram, then top-k); keeping them
+    # cached for the fit avoids recomputing the corpus that produced them.
+    candidates = train_stats.where(F.col("df") >= min_df).persist()
+    try:
+        levels = candidates.groupBy(_octave(F.col("total")).alias("level")).count().collect()
+        threshold = None
+        kept = 0
+        for row in sorted(levels, key=lambda r: r["level"], reverse=True):
+            kept += row["count"]
+            threshold = row["level"]
+            if kept >= size:
+                break
+        if threshold is None:
+            raise ValueError(f"empty vocabulary: no term is in {min_df} or more training documents")
+        top = (
+            candidates.where(_octave(F.col("total")) >= threshold)
+            .orderBy(F.col("total").desc(), F.col("term").asc())
+            .limit(size)
+            .collect()
+        )
+    finally:
+        candidates.unpersist()
     return Vocabulary([r["term"] for r in top], [r["total"] for r in top], [r["df"] for r in top])
 
 

@@ -89,9 +89,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Re-landed chunks repeat a row exactly, so any copy is the line.  The
     deduplication aggregates map-side first, so even a line id repeated across a
-    third of the input reaches its reducer at most once per map task.
+    third of the input reaches its reducer at most once per map task.  Line ids
+    of the train and test tables never overlap, so keying on the split as well
+    changes nothing but lets a filter on the split reach the scan: a job over
+    one split never reads the other table.
     """
-    return lines.dropDuplicates(["line_id"])
+    return lines.dropDuplicates(["line_id", "split"])
 
 
 def read_incoming_stream(spark: SparkSession, folder: str, table: str = INCOMING_TABLE,
