@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,23 +94,40 @@ def prepare_corpus(lines: DataFrame, mode: str = CSV) -> DataFrame:
     return to_corpus(validated_lines(lines, mode), mode)
 
 
+CORPUS_COLUMNS = ["doc_id", "split", "label", "text", "product"]
+QUARANTINE_COLUMNS = ["line_id", "split", "file_name", "line_no", "value", "reason"]
+
+
 def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str = CSV) -> tuple[DataFrame, DataFrame]:
     """Write the cleaned corpus and the quarantine in one pass over the lines.
 
-    The validated lines are persisted once, written as two Parquet tables under
-    ``folder`` (``corpus`` and ``quarantine``), and released.  The returned
-    DataFrames read the written tables, so later stages start from a short
-    lineage that survives the loss of executors.
+    One table, ``folder/lines``, is partitioned by ``outcome``: 'ok' holds the
+    corpus rows, every other value (the reject reason) the quarantined raw
+    lines.  A single scan, shuffle and write produce both, with nothing cached;
+    the returned DataFrames read the written partitions back, so later stages
+    start from a short lineage that survives the loss of executors.
     """
-    validated = validated_lines(lines, mode).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        corpus_path = os.path.join(folder, "corpus")
-        quarantine_path = os.path.join(folder, "quarantine")
-        to_quarantine(validated).write.mode("errorifexists").parquet(quarantine_path)
-        to_corpus(validated, mode).write.mode("errorifexists").parquet(corpus_path)
-    finally:
-        validated.unpersist()
-    return spark.read.parquet(corpus_path), spark.read.parquet(quarantine_path)
+    validated = validated_lines(lines, mode)
+    corpus = to_corpus(validated, mode).withColumn("outcome", F.lit(records.OK))
+    rejected = to_quarantine(validated).withColumn("outcome", F.col("reason"))
+    both = corpus.select(
+        F.col("doc_id").alias("line_id"), "split", "label", "text", "product",
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason"), "outcome",
+    ).unionByName(
+        rejected.select(
+            "line_id", "split", F.lit(None).cast("double").alias("label"), F.lit(None).cast("string").alias("text"),
+            F.lit(None).cast("string").alias("product"), "file_name", "line_no", "value", "reason", "outcome",
+        )
+    )
+    path = os.path.join(folder, "lines")
+    both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    written = spark.read.parquet(path)
+    docs = written.where(F.col("outcome") == F.lit(records.OK)).select(
+        F.col("line_id").alias("doc_id"), "split", "label", "text", "product"
+    )
+    quarantine = written.where(F.col("outcome") != F.lit(records.OK)).select(*QUARANTINE_COLUMNS)
+    return docs, quarantine
 
 
 def assign_row_id(corpus: DataFrame) -> DataFrame:
