@@ -41,6 +41,8 @@ def score_points(scored: DataFrame, score: str | Column, label: str = "label", k
 
 # Score points one task may take in a single range; above that, ranges split them.
 POINTS_PER_RANGE = 2_000_000
+# Largest (keys, range) offsets table that is broadcast to every task.
+BROADCAST_OFFSET_ROWS = 1_000_000
 
 
 def _range_count(points: DataFrame, ranges: int | None) -> int:
@@ -88,8 +90,18 @@ def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFra
     within = Window.partitionBy(*keys, "rng").orderBy(F.col(SCORE).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # The offsets table has one row per (keys, range).  Without keys it is at
+    # most one row per range, so it is always broadcast; with keys it is counted
+    # and broadcast only under a row bound, else joined by a shuffle on the keys
+    # and range.  Either way the points stay the streamed side, so the running
+    # sums below are partitioned by range rather than inheriting the single
+    # partition of the offsets window.
+    if keys and totals.count() > BROADCAST_OFFSET_ROWS:
+        small = offsets.hint("merge")
+    else:
+        small = F.broadcast(offsets)
     # Null-safe on the keys: documents without a key value form a group of their own.
-    r, o = ranged.alias("r"), offsets.alias("o")
+    r, o = ranged.alias("r"), small.alias("o")
     cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys] + [F.col("r.rng") == F.col("o.rng")]
     joined = r.join(o, cond, "inner").select("r.*", "o.op", "o.on", "o.P", "o.Nn")
     return (
