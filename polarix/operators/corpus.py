@@ -151,9 +151,20 @@ def hash_split(doc_id, seed: int = 2018, train_percent: int = 70):
     return F.when(bucket < train_percent, F.lit("fit")).otherwise(F.lit("validation"))
 
 
-def train_validation_split(train_corpus: DataFrame, seed: int = 2018, train_percent: int = 70) -> DataFrame:
-    """Add ``part`` ('fit' or 'validation') to the train documents."""
-    return train_corpus.withColumn("part", hash_split("doc_id", seed, train_percent))
+def train_validation_split(train_corpus: DataFrame, seed: int = 2018, train_percent: int = 70,
+                           method: str = "hash") -> DataFrame:
+    """Add ``part`` ('fit' or 'validation') to the train documents.
+
+    ``method='hash'`` (the default) decides by a seeded hash of the key, the same
+    on every layout.  ``method='random'`` uses Spark's seeded ``randomSplit``,
+    whose result depends on how the rows are partitioned.
+    """
+    if method == "hash":
+        return train_corpus.withColumn("part", hash_split("doc_id", seed, train_percent))
+    if method == "random":
+        fit, valid = train_corpus.randomSplit([train_percent / 100, 1 - train_percent / 100], seed)
+        return fit.withColumn("part", F.lit("fit")).unionByName(valid.withColumn("part", F.lit("validation")))
+    raise ValueError(f"unknown split method {method!r}")
 
 
 def preview(corpus: DataFrame, splits=("train", "test"), n: int = 20) -> DataFrame:

@@ -94,8 +94,20 @@ def run_cell(model_key: str, score_col: str, features: FeatureSet, model_name: s
                       done - score_done, pr, auc)
 
 
-def run_cells(spark: SparkSession, docs: DataFrame, cells=None) -> list[CellTiming]:
-    """Run the requested (model, feature) cells over a filtered corpus, in report order."""
+def _score_column(key: str, default: str, rank_by: str) -> str:
+    """Probability of good by default (margin for the SVM); with rank_by='margin',
+    the margin wherever the model has one (all but the forest)."""
+    if rank_by == "margin" and key != "forest":
+        return "margin"
+    return default
+
+
+def run_cells(spark: SparkSession, docs: DataFrame, cells=None, rank_by: str = "probability") -> list[CellTiming]:
+    """Run the requested (model, feature) cells over a filtered corpus, in report order.
+
+    Margins rank like probabilities in principle, but a probability saturates
+    at exactly 1.0 on long reviews and ties documents a margin would still order.
+    """
     wanted = set(cells) if cells is not None else None
     kinds_needed = {k for _, k in FEATURES if wanted is None or any((m, k) in wanted for _, m, _ in MODELS)}
     results: dict[tuple[str, str], CellTiming] = {}
@@ -110,7 +122,8 @@ def run_cells(spark: SparkSession, docs: DataFrame, cells=None) -> list[CellTimi
                 for model_name, key, score_col in MODELS:
                     if wanted is not None and (key, kind) not in wanted:
                         continue
-                    results[(key, kind)] = run_cell(key, score_col, fs, model_name, feature_name)
+                    results[(key, kind)] = run_cell(key, _score_column(key, score_col, rank_by), fs,
+                                                    model_name, feature_name)
             finally:
                 fs.release()
     finally:
@@ -128,7 +141,7 @@ def report_rows(timings: list[CellTiming]) -> list[tuple]:
 
 
 def compare_lines(spark: SparkSession, lines: DataFrame, output: str, mode: str = corpus_ops.CSV,
-                  cells=None) -> tuple[DataFrame, list[CellTiming]]:
+                  cells=None, rank_by: str = "probability") -> tuple[DataFrame, list[CellTiming]]:
     """The whole job from landed lines to the CSV report in ``output``.
 
     The output folder is checked before any training; rejected lines are
@@ -136,7 +149,7 @@ def compare_lines(spark: SparkSession, lines: DataFrame, output: str, mode: str
     """
     report_sink.ensure_absent(spark, output)
     corpus, _ = corpus_ops.land_corpus(spark, lines, new_folder(spark, "corpus"), mode)
-    timings = run_cells(spark, fx.add_filtered(corpus), cells)
+    timings = run_cells(spark, fx.add_filtered(corpus), cells, rank_by)
     report = spark.createDataFrame(report_rows(timings), report_sink.REPORT_SCHEMA)
     report_sink.write_report_csv(spark, report, output)
     return report_sink.read_report_csv(spark, output), timings

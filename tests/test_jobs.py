@@ -162,3 +162,28 @@ def test_running_areas_equal_batch_areas(spark, folder):
     assert got["pr"]["value"] == pytest.approx(want["pr"], abs=1e-12)
     assert got["auc"]["value"] == pytest.approx(want["auc"], abs=1e-12)
     assert got["auc"]["docs"] == want["docs"]
+
+
+def test_random_split_option_keeps_every_document(spark, folder):
+    from polarix.operators import corpus as corpus_ops
+    from polarix.plans.common import corpus
+
+    train = corpus(spark, folder, splits=("train",))
+    parts = corpus_ops.train_validation_split(train, method="random").groupBy("part").count().collect()
+    counts = {r["part"]: r["count"] for r in parts}
+    assert sum(counts.values()) == train.count()
+    assert set(counts) <= {"fit", "validation"}
+    with pytest.raises(ValueError):
+        corpus_ops.train_validation_split(train, method="other")
+
+
+def test_rank_by_margin(spark, folder):
+    from polarix.operators import features as fx
+    from polarix.operators import metrics
+    from polarix.plans.common import corpus
+
+    docs = fx.add_filtered(corpus(spark, folder))
+    timing = compare.run_cells(spark, docs, cells=[("bayes", "counts")], rank_by="margin")[0]
+    want = metrics.areas(bayes.score_naive_bayes_counts(spark, folder), "margin").first()
+    assert timing.pr == pytest.approx(want["pr"], abs=1e-12)
+    assert timing.auc == pytest.approx(want["auc"], abs=1e-12)
