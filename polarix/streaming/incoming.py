@@ -192,8 +192,9 @@ def run_scoring(spark: SparkSession, events: DataFrame, scorer: IncomingScorer,
             if running_areas:
                 labelled = b.where(F.col("label").isNotNull())
                 points = metrics.score_points(labelled, metrics.rounded("margin"), "label")
-                _overwrite(points, points_table, batch_id)
-                _overwrite(current_areas(spark, points_table), areas_table, batch_id)
+                with persisted(merge_points(spark, points_table, batch_id, points)) as merged:
+                    _overwrite(merged, points_table, batch_id)
+                    _overwrite(area_rows(spark, merged), areas_table, batch_id)
 
     query = (
         scored.writeStream.foreachBatch(write_batch)
@@ -204,16 +205,43 @@ def run_scoring(spark: SparkSession, events: DataFrame, scorer: IncomingScorer,
     return query
 
 
-def current_areas(spark: SparkSession, points_table: str) -> DataFrame:
-    """PR and ROC rows over all score points written so far."""
-    points = read_table(spark, points_table, "score double, pos bigint, neg bigint")
-    merged = points.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    out = metrics.areas_from_points(merged)
+def _previous_batch(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """Folder of the latest batch before ``batch_id`` in a batch-partitioned table."""
+    from polarix.sources.workspace import path_exists
+
+    if not path_exists(spark, table):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    earlier = [i for i in ids if i < batch_id]
+    return os.path.join(table, f"batch_id={max(earlier)}") if earlier else None
+
+
+def merge_points(spark: SparkSession, points_table: str, batch_id: int, points: DataFrame) -> DataFrame:
+    """All score points so far: the previous batch's merged points plus this batch's.
+
+    Each batch folder holds the compacted points up to that batch, so a batch
+    reads one folder (one row per distinct score) instead of every batch.
+    """
+    previous = _previous_batch(spark, points_table, batch_id)
+    if previous is not None:
+        points = spark.read.parquet(previous).select(metrics.SCORE, metrics.POS, metrics.NEG).unionByName(points)
+    return points.groupBy(metrics.SCORE).agg(F.sum(metrics.POS).alias(metrics.POS), F.sum(metrics.NEG).alias(metrics.NEG))
+
+
+def area_rows(spark: SparkSession, points: DataFrame) -> DataFrame:
+    """PR and ROC rows over merged score points (zeros before any labelled message)."""
+    out = metrics.areas_from_points(points)
     pr = out.select(F.lit("pr").alias("metric"), F.col("pr").alias("value"), "docs", "positives")
     auc = out.select(F.lit("auc").alias("metric"), F.col("auc").alias("value"), "docs", "positives")
     empty = spark.createDataFrame([("pr", 0.0, 0, 0), ("auc", 0.0, 0, 0)], AREA_SCHEMA)
-    result = pr.unionByName(auc)
-    return result if points.limit(1).count() else empty
+    return pr.unionByName(auc) if points.limit(1).count() else empty
 
 
 def latest_areas(spark: SparkSession, areas_table: str) -> DataFrame:

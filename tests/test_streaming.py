@@ -71,3 +71,28 @@ def test_scores_and_running_areas(spark, data_dir):
     areas = {r["metric"]: r for r in inc.stream_running_areas(spark, folder).collect()}
     assert set(areas) == {"pr", "auc"}
     assert 0.0 <= areas["pr"]["value"] <= 1.0 and areas["auc"]["docs"] > 0
+
+
+def test_running_areas_over_several_batches_and_a_restart(spark, data_dir):
+    from polarix.operators import metrics
+
+    folder = os.path.join(data_dir, "sf0.001")
+    source = os.path.join(folder, "incoming_lines.parquet")
+    rows = pq.read_metadata(source).num_rows
+    parts = [rows // 4, rows // 4, rows // 4, rows - 3 * (rows // 4)]
+    landing = tempfile.mkdtemp(prefix="incoming-")
+    out = inc.StreamOutputs(tempfile.mkdtemp(prefix="areas-out-"))
+    scorer = inc.IncomingScorer(spark, folder)
+    land_chunks(source, landing, parts[:2])
+    stream = src.read_incoming_stream(spark, landing, max_files_per_trigger=1)
+    inc.run_scoring(spark, stream, scorer, out, running_areas=True).awaitTermination()
+    land_chunks(source, landing, parts)
+    stream = src.read_incoming_stream(spark, landing, max_files_per_trigger=1)
+    inc.run_scoring(spark, stream, scorer, out, running_areas=True).awaitTermination()
+    got = {r["metric"]: r for r in inc.latest_areas(spark, out.path("areas")).collect()}
+    clean = expected_clean(spark, source).where(F.col("reason").isNull())
+    scored = scorer.score(clean).where(F.col("label").isNotNull())
+    want = metrics.areas(scored.withColumn("s", metrics.rounded("margin")), "s").first()
+    assert got["auc"]["docs"] == want["docs"] and got["pr"]["positives"] == want["positives"]
+    assert got["pr"]["value"] == pytest.approx(want["pr"], abs=1e-12)
+    assert got["auc"]["value"] == pytest.approx(want["auc"], abs=1e-12)
