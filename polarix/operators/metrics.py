@@ -45,12 +45,39 @@ POINTS_PER_RANGE = 2_000_000
 BROADCAST_OFFSET_ROWS = 1_000_000
 
 
-def _range_count(points: DataFrame, ranges: int | None) -> int:
-    """Number of score ranges: as requested, else from the counted points."""
+GRID = 1024
+
+
+def _cuts(points: DataFrame, ranges: int | None) -> list[float]:
+    """Score cuts between ranges, from approximate quantiles of the distinct scores.
+
+    Unless the caller fixes the number of ranges, one aggregation yields both
+    the number of points and a grid of 1,024 quantiles; the ranges (one per
+    ``POINTS_PER_RANGE`` points) take every k-th grid cut.  Only beyond 1,024
+    ranges is a second, finer pass needed.
+    """
+    def quantiles(n: int, row_count_too: bool = False):
+        probs = [i / n for i in range(1, n)]
+        aggs = [F.percentile_approx(SCORE, probs, max(10000, 10 * n)).alias("c")]
+        if row_count_too:
+            aggs.append(F.count(F.lit(1)).alias("n"))
+        return points.agg(*aggs).first()
+
     if ranges:
-        return max(1, ranges)
-    n = points.count()
-    return max(1, min(-(-n // POINTS_PER_RANGE), 65536))
+        wanted = max(1, ranges)
+        cuts = quantiles(wanted)["c"] if wanted > 1 else []
+    else:
+        row = quantiles(GRID, row_count_too=True)
+        wanted = max(1, min(-(-row["n"] // POINTS_PER_RANGE), 65536))
+        if wanted == 1:
+            cuts = []
+        elif wanted <= GRID:
+            grid = row["c"] or []
+            step = GRID / wanted
+            cuts = [grid[int(round(i * step)) - 1] for i in range(1, wanted)]
+        else:
+            cuts = quantiles(wanted)["c"]
+    return sorted({float(c) for c in (cuts or []) if c is not None})
 
 
 def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFrame:
@@ -60,14 +87,7 @@ def cumulative(points: DataFrame, keys=(), ranges: int | None = None) -> DataFra
     holds about the same number of points whatever the score distribution.
     """
     keys = list(keys)
-    n = _range_count(points, ranges)
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        accuracy = max(10000, 10 * n)
-        cuts = points.agg(F.percentile_approx(SCORE, probs, accuracy).alias("c")).first()["c"]
-        cuts = sorted({float(c) for c in (cuts or []) if c is not None})
-    else:
-        cuts = []
+    cuts = _cuts(points, ranges)
     if cuts:
         splits = [float("-inf")] + cuts + [float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=SCORE, outputCol="_b", handleInvalid="keep").transform(points)

@@ -95,3 +95,12 @@ def test_rounded_scores_tie(spark):
     df = spark.createDataFrame([(0.1234564, 1.0), (0.1234561, 0.0)], "m double, label double")
     out = metrics.areas(df.withColumn("s", metrics.rounded("m")), "s").first()
     assert out["auc"] == pytest.approx(0.5)
+
+
+def test_areas_with_ranges_chosen_from_the_quantile_grid(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(round(rng.gauss(0.5 if y else 0.0, 1.0), 3), float(y)) for y in (rng.random() < 0.5 for _ in range(4000))]
+    monkeypatch.setattr(metrics, "POINTS_PER_RANGE", 500)
+    out = metrics.areas(frame(spark, rows), "score").first()
+    assert out["auc"] == pytest.approx(brute_auc(rows), abs=1e-9)
+    assert out["pr"] == pytest.approx(brute_pr(rows), abs=1e-9)
