@@ -20,9 +20,8 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    lines = labelled_lines(spark, folder).select("line_id", "split", "value")
-    parsed = corpus_ops.parse_lines(lines, mode)
-    return src.distinct_lines(parsed.select("line_id", "split", "label_raw", "text", "status"))
+    lines = src.distinct_lines(labelled_lines(spark, folder).select("line_id", "split", "value"))
+    return corpus_ops.parse_lines(lines, mode).select("line_id", "split", "label_raw", "text", "status")
 
 
 def parse_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
