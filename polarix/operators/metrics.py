@@ -45,38 +45,18 @@ POINTS_PER_RANGE = 2_000_000
 BROADCAST_OFFSET_ROWS = 1_000_000
 
 
-GRID = 1024
-
-
 def _cuts(points: DataFrame, ranges: int | None) -> list[float]:
     """Score cuts between ranges, from approximate quantiles of the distinct scores.
 
-    Unless the caller fixes the number of ranges, one aggregation yields both
-    the number of points and a grid of 1,024 quantiles; the ranges (one per
-    ``POINTS_PER_RANGE`` points) take every k-th grid cut.  Only beyond 1,024
-    ranges is a second, finer pass needed.
+    Unless the caller fixes the number of ranges, the points are counted first
+    (a cheap pass) and get one range per ``POINTS_PER_RANGE``; quantiles are
+    only computed when more than one range is needed.
     """
-    def quantiles(n: int, row_count_too: bool = False):
-        probs = [i / n for i in range(1, n)]
-        aggs = [F.percentile_approx(SCORE, probs, max(10000, 10 * n)).alias("c")]
-        if row_count_too:
-            aggs.append(F.count(F.lit(1)).alias("n"))
-        return points.agg(*aggs).first()
-
-    if ranges:
-        wanted = max(1, ranges)
-        cuts = quantiles(wanted)["c"] if wanted > 1 else []
-    else:
-        row = quantiles(GRID, row_count_too=True)
-        wanted = max(1, min(-(-row["n"] // POINTS_PER_RANGE), 65536))
-        if wanted == 1:
-            cuts = []
-        elif wanted <= GRID:
-            grid = row["c"] or []
-            step = GRID / wanted
-            cuts = [grid[int(round(i * step)) - 1] for i in range(1, wanted)]
-        else:
-            cuts = quantiles(wanted)["c"]
+    wanted = max(1, ranges) if ranges else max(1, min(-(-points.count() // POINTS_PER_RANGE), 65536))
+    if wanted == 1:
+        return []
+    probs = [i / wanted for i in range(1, wanted)]
+    cuts = points.agg(F.percentile_approx(SCORE, probs, max(10000, 10 * wanted)).alias("c")).first()["c"]
     return sorted({float(c) for c in (cuts or []) if c is not None})
 
 

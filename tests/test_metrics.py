@@ -97,7 +97,7 @@ def test_rounded_scores_tie(spark):
     assert out["auc"] == pytest.approx(0.5)
 
 
-def test_areas_with_ranges_chosen_from_the_quantile_grid(spark, monkeypatch):
+def test_areas_with_ranges_chosen_from_the_point_count(spark, monkeypatch):
     rng = random.Random(5)
     rows = [(round(rng.gauss(0.5 if y else 0.0, 1.0), 3), float(y)) for y in (rng.random() < 0.5 for _ in range(4000))]
     monkeypatch.setattr(metrics, "POINTS_PER_RANGE", 500)
