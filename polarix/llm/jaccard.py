@@ -10,8 +10,9 @@ Two documents link when their sets of five-word shingles overlap by at least
    (in more than ``FREQUENT`` sets).  Linked sets whose first common shingle is rare
    share it as a key of their prefix.  Otherwise all their common shingles are
    frequent, and as the sets overlap by more than half, some two common shingles
-   stand next to each other in both; such pairs are the keys of frequent shingles.
-3. Every set is compared with the smallest set of each of its keys.  Sets that then
+   stand next to each other in both.  Linked sets have at least ``n / 2 - 1`` such pairs
+   in common, so the smallest of a set's pairs, all but that many, are its keys.
+3. Every set is compared with one set of each of its keys, the likely origin.  Sets that then
    lie in different components although they share a key are compared too.  A large
    group of near copies thus costs one comparison a member, not one a pair.
 
@@ -70,23 +71,34 @@ def extension(n: np.ndarray) -> np.ndarray:
     return np.maximum(1, n // 12)
 
 
+def set_keys(grams: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """One hash for each whole set."""
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(salt)), dtype=np.uint64)))
+    return (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
 def _summaries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for a, b, data, offsets in text_blocks(batch.column("text")):
+        grams, first = shingle_sets(data, offsets)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id")[a:b], pa.array(np.diff(first)), *(pa.array(set_keys(grams, first, salt)) for salt in (1, 2))],
+            names=["doc_id", "n", "key", "check"])
+
+
+def _heads(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each set, as buckets that hold the set's key."""
+    for _, _, data, offsets in text_blocks(batch.column("text")):
         grams, first = shingle_sets(data, offsets)
         n = np.diff(first)
-        sums = [np.concatenate(([np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
-        keys = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
         size = np.minimum(n, spare(n) + extension(n))
         places = np.repeat(first[:-1] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        heads = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(size))).astype(np.int32)),
-                                         pa.array(grams[places].view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(n), *map(pa.array, keys), heads],
-                                         names=["doc_id", "n", "key", "check", "head"])
+        yield pa.RecordBatch.from_arrays([pa.array(grams[places].view(np.int64)), pa.array(np.repeat(set_keys(grams, first, 1), size))],
+                                         names=["bucket", "member"])
 
 
-def possible_sets(summaries: DataFrame) -> DataFrame:
+def possible_sets(docs: DataFrame, summaries: DataFrame) -> DataFrame:
     """doc_id of one document for every distinct set that may link with another."""
-    rows = summaries.select(F.explode("head").alias("bucket"), F.col("key").alias("member"))
+    rows = map_batches(docs.select("text"), _heads, "bucket long, member long")
     shared = shared_buckets(rows).groupBy(F.col("member").alias("key")).agg(F.count("*").alias("shared"))
     distinct = summaries.where("n > 0").groupBy("key", "check").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * THRESHOLD / 100) / 12))
@@ -109,7 +121,8 @@ def _keys(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys = np.array(sorted(rare)[: max(0, room + 1)], dtype=np.int64)
         if room >= len(rare):
             often = np.sort(np.array(often, dtype=np.int64)).view(np.uint64)
-            keys = np.append(keys, mix(often[:-1] * BASE + often[1:]).view(np.int64))
+            pairs = np.sort(mix(often[:-1] * BASE + often[1:]).view(np.int64))
+            keys = np.append(keys, pairs[: max(0, len(often) - (n + 1) // 2 + 1)])
         out.append(keys)
     tokens = [sorted(r + o) for r, o in zip(batch.column("rare").to_pylist(), batch.column("often").to_pylist())]
     yield pa.RecordBatch.from_arrays(
@@ -139,29 +152,36 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """node and component of all sets that link with another."""
-    keyed = sets.select(F.explode("keys").alias("key"), "doc_id", "n")
-    groups = keyed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    keyed = settle(keyed.join(groups.select("key", "head"), "key").distinct(), "keyed")
-    first = settle(verify(keyed.where("head < doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "pairs")
-    found = components(first)
-    placed = keyed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = settle(placed, "placed")
-    split = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other")
+    shared = F.size("tokens")
+    keyed = sets.select(F.explode("keys").alias("key"), "doc_id", "n", shared.alias("shared"), (F.col("n") - shared).alias("own"))
+    # The set with the fewest shingles of its own is most likely the origin of a group's copies.
+    groups = keyed.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("head"), F.count_distinct("doc_id").alias("m")).where("m > 1")
+    keyed = settle(keyed.drop("own").join(groups.select("key", F.col("head.doc_id").alias("head")), "key").distinct(), "keyed")
+    first = settle(verify(keyed.where("head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "pairs")
+    placed = settle(place_sets(keyed, first), "placed")
+    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                      F.max(F.when(F.col("doc_id") == F.col("head"), F.col("component"))).alias("main")).where("least < most")
     open_keys = placed.join(split.select("key", "main"), "key")
-    outside = open_keys.where("component <> main").select("key", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("component").alias("of_a"))
-    inside = open_keys.select("key", F.col("doc_id").alias("b"), "n", "component", "main", "head")
+    outside = open_keys.where("component <> main").select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"),
+                                                          F.col("shared").alias("shared_a"), F.col("component").alias("of_a"))
+    inside = open_keys.where("doc_id <> head").select("key", F.col("doc_id").alias("b"), "n", "shared", "component", "main")
     apart = (F.col("of_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-    sizes = (F.col("m") * 100 >= F.col("n") * THRESHOLD) & (F.col("n") * 100 >= F.col("m") * THRESHOLD)
-    compared = (F.col("a") == F.col("head")) | (F.col("b") == F.col("head"))
-    second = outside.join(inside, "key").where(apart & sizes & ~compared).select("a", "b").distinct()
+    most = F.least("shared", "shared_a")
+    may_link = most * 100 >= (F.col("n") + F.col("n_a") - most) * THRESHOLD
+    second = outside.join(inside, "key").where(apart & may_link).select("a", "b").distinct()
     return components(first.unionByName(verify(second, sets)))
 
 
+def place_sets(keyed: DataFrame, links: DataFrame) -> DataFrame:
+    """``keyed`` with each set's component so far."""
+    found = components(links).withColumnRenamed("node", "doc_id")
+    return keyed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text)."""
-    summaries = settle(map_batches(docs.select("doc_id", "text"), _summaries,
-                                   "doc_id long, n long, key long, check long, head array<long>"), "summaries")
-    found = link_sets(index_sets(docs, possible_sets(summaries)))
+    summaries = settle(map_batches(docs.select("doc_id", "text"), _summaries, "doc_id long, n long, key long, check long"), "summaries")
+    found = link_sets(index_sets(docs, possible_sets(docs, summaries)))
     equal = summaries.where("n > 0").groupBy("key", "check").agg(F.min("doc_id").alias("node"))
     place = equal.join(found, "node", "left").select("key", "check", F.coalesce("component", "node").alias("component"))
     return summaries.join(place, ["key", "check"], "left").select(

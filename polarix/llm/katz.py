@@ -36,7 +36,7 @@ from polarix.llm.tables import read_table, settle, shuffle_width
 from polarix.llm.textblocks import BASE, Spans, mix, text_blocks, words
 
 K = 5
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 10 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
