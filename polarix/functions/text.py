@@ -50,8 +50,3 @@ def remove_stop_words(words: Column, stop_words=STOP_WORDS) -> Column:
     """
     stop = list(stop_words)
     return F.filter(words, lambda w: ~w.isin(stop))
-
-
-def filtered_words(text: Column, stop_words=STOP_WORDS) -> Column:
-    """Normalised text to the filtered word list used by both feature kinds."""
-    return remove_stop_words(tokenize(normalize(text)), stop_words)

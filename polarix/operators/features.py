@@ -206,7 +206,3 @@ def vector_sum(vector: str) -> Column:
     """Sum of a vector's stored values, computed in the JVM."""
     values = F.unwrap_udt(F.col(vector))["values"]
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def vector_size(vector: str) -> Column:
-    return F.unwrap_udt(F.col(vector))["size"]

@@ -137,7 +137,7 @@ def areas_from_points(points: DataFrame, keys=(), ranges: int | None = None) ->
         F.first("P").alias("P"),
         F.first("Nn").alias("Nn"),
     )
-    P, N = F.col("P"), F.col("Nn")
+    P, N = (F.coalesce(F.col(c), F.lit(0)) for c in ("P", "Nn"))  # no documents at all: zeros
     return agg.select(
         *keys,
         _finish(F.col("_pr"), P, N).alias("pr"),

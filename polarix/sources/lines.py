@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from polarix.sources.workspace import anything_matches
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -51,12 +53,6 @@ def read_lines(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("split", F.lit(split))
 
 
-def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Both labelled inputs as one DataFrame, re-landed copies still present."""
-    train = read_lines(spark, table_path(folder, TRAIN_TABLE), TRAIN)
-    test = read_lines(spark, table_path(folder, TEST_TABLE), TEST)
-    return train.unionByName(test)
-
 
 def read_train(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, table_path(folder, TRAIN_TABLE), TRAIN)
@@ -101,10 +97,13 @@ def read_incoming_stream(spark: SparkSession, folder: str, table: str = INCOMING
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The incoming-message table of a folder as a file stream.
 
-    The file source watches ``folder`` and picks up files named like the table,
-    so new Parquet files landed beside it arrive as new micro-batches.
+    The table is a Parquet file or a folder of them.  The source watches every entry named like
+    the table, so files landed later, beside or inside it, arrive as new micro-batches.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    pattern = os.path.join(folder, f"{table}*.parquet")
+    if not anything_matches(spark, pattern):
+        raise FileNotFoundError(f"no table {pattern}")
+    reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)

@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def anything_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(hadoop_path))
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the data files in a written folder (markers and hidden files skipped)."""
     jvm = spark.sparkContext._jvm

@@ -34,7 +34,7 @@ from polarix.operators import features as fx
 from polarix.operators import metrics, models
 from polarix.plans.common import COUNTS, Featurizer, documents, persisted, sized
 from polarix.sources import lines as src
-from polarix.sources.workspace import new_folder
+from polarix.sources.workspace import anything_matches, new_folder, path_exists
 
 def parse_events(events: DataFrame) -> DataFrame:
     """Quote-aware parse of each message: label (null when unlabelled), normalised text, reason.
@@ -207,8 +207,6 @@ def run_scoring(spark: SparkSession, events: DataFrame, scorer: IncomingScorer,
 
 def _previous_batch(spark: SparkSession, table: str, batch_id: int) -> str | None:
     """Folder of the latest batch before ``batch_id`` in a batch-partitioned table."""
-    from polarix.sources.workspace import path_exists
-
     if not path_exists(spark, table):
         return None
     jvm = spark.sparkContext._jvm
@@ -246,10 +244,9 @@ def area_rows(spark: SparkSession, points: DataFrame) -> DataFrame:
 
 def latest_areas(spark: SparkSession, areas_table: str) -> DataFrame:
     """The areas row pair of the most recent batch."""
-    try:
-        table = spark.read.parquet(areas_table)
-    except Exception:
+    if not anything_matches(spark, os.path.join(areas_table, "batch_id=*")):  # no batch written yet
         return spark.createDataFrame([("pr", 0.0, 0, 0), ("auc", 0.0, 0, 0)], AREA_SCHEMA)
+    table = spark.read.parquet(areas_table)
     last = table.agg(F.max("batch_id")).first()[0]
     return table.where(F.col("batch_id") == last).select("metric", "value", "docs", "positives")
 

@@ -104,3 +104,9 @@ def test_areas_with_ranges_chosen_from_the_point_count(spark, monkeypatch):
     out = metrics.areas(frame(spark, rows), "score").first()
     assert out["auc"] == pytest.approx(brute_auc(rows), abs=1e-9)
     assert out["pr"] == pytest.approx(brute_pr(rows), abs=1e-9)
+
+
+def test_no_documents_give_zeros(spark):
+    none = spark.createDataFrame([], "label double, score double")
+    assert metrics.areas(none, "score").first().asDict() == {"pr": 0.0, "auc": 0.0, "docs": 0, "positives": 0}
+    assert metrics.area_values(none, "score") == (0.0, 0.0, 0, 0)

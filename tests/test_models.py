@@ -1,6 +1,7 @@
 """Classifier fits checked against closed forms, objectives and determinism."""
 
 import math
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from polarix.operators import models
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only
 
 
 @pytest.fixture(scope="module")
@@ -112,22 +114,25 @@ def test_forest_separates_separable_data(spark):
     assert all(r["prediction"] == r["label"] for r in scored)
 
 
-def test_svm_objective_within_one_percent_of_long_run(spark, data_dir):
-    import os
-
-    from pyspark.ml.classification import LinearSVC
-
-    from polarix.plans.common import TFIDF, Featurizer, documents, only
-
+@pytest.mark.parametrize("kind", [COUNTS, TFIDF])
+def test_svm_objective_within_one_percent_of_its_minimum(spark, data_dir, kind):
+    """Any feasible point of the dual problem bounds the minimum from below."""
     docs = documents(spark, os.path.join(data_dir, "sf0.01"), splits=("train",)).select("doc_id", "label", "filtered")
-    train = Featurizer(TFIDF, only(docs.withColumn("split", F.lit("train")), "train")).transform(docs)
-    train = train.coalesce(1).persist()
+    train = Featurizer(kind, only(docs.withColumn("split", F.lit("train")), "train")).transform(docs).coalesce(1).persist()
     rows = train.select("label", "features").collect()
     X = np.array([r["features"].toArray() for r in rows])
     y = np.array([r["label"] for r in rows])
-    default = models.fit_svm(train)
-    long_run = LinearSVC(maxIter=1000, regParam=0.1, tol=1e-12).fit(train)
-    got = objective_svm(X, y, default.coefficients.toArray(), default.intercept, 0.1)
-    best = objective_svm(X, y, long_run.coefficients.toArray(), long_run.intercept, 0.1)
+    model = models.fit_svm(train)
+    margins = [r["margin"] for r in models.score_svm(model, train).select("margin").collect()]
     train.unpersist()
-    assert got <= best * 1.01
+    w, b = model.coefficients.toArray(), model.intercept
+    assert np.allclose(margins, X @ w + b)
+    sign = 2 * y - 1
+    weight = 1 / (1 + np.exp(-np.clip(models.SVM_SHARPNESS * (1 - sign * (X @ w + b)), -500, 500))) / len(y)
+    good, bad = weight[sign > 0].sum(), weight[sign < 0].sum()
+    weight *= np.where(sign > 0, min(good, bad) / good, min(good, bad) / bad)
+    spread = X.std(axis=0, ddof=1)
+    pull = (weight * sign) @ X
+    bound = weight.sum() - ((pull[spread > 0] / spread[spread > 0]) ** 2).sum() / (2 * models.SVM_REG)
+    assert bound > 0
+    assert objective_svm(X, y, w, b, models.SVM_REG) <= 1.01 * bound

@@ -96,3 +96,24 @@ def test_running_areas_over_several_batches_and_a_restart(spark, data_dir):
     assert got["auc"]["docs"] == want["docs"] and got["pr"]["positives"] == want["positives"]
     assert got["pr"]["value"] == pytest.approx(want["pr"], abs=1e-12)
     assert got["auc"]["value"] == pytest.approx(want["auc"], abs=1e-12)
+
+
+def test_table_may_be_a_folder_that_grows(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001", "incoming_lines.parquet")
+    table = tmp_path / "incoming_lines.parquet"
+    table.mkdir()
+    rows = pq.read_table(source)
+    pq.write_table(rows.slice(0, 30), table / "part-0.parquet")
+    out = inc.StreamOutputs(tempfile.mkdtemp(prefix="polarix-tests-"))
+    for start in (30, 40):
+        inc.run_ingest(spark, src.read_incoming_stream(spark, str(tmp_path)), out).awaitTermination()
+        if start == 30:
+            pq.write_table(rows.slice(30), table / "part-1.parquet")
+    clean = inc.read_table(spark, out.path("clean"), inc.CLEAN_SCHEMA)
+    want = expected_clean(spark, source).where("reason is null")
+    assert {r["event_id"] for r in clean.collect()} == {r["event_id"] for r in want.collect()}
+
+
+def test_missing_stream_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        src.read_incoming_stream(spark, str(tmp_path))
