@@ -8,7 +8,8 @@ segment as a substring near the same place of the other.  So every line is index
 its segments and probes, for its own and each slightly smaller length, the few substrings
 where a segment may have moved.  Lines that meet must also agree in the bytes of one
 of ``2 * e + 1`` classes of byte values, as ``e`` edits touch at most ``2 * e`` of them; that parts
-lines with another word in one place.
+lines with another word in one place.  For the same reason, the parities of their byte values'
+counts may differ in at most ``2 * e`` bits, or a pair is not verified.
 
 Of a bucket's lines, each is verified against the earliest one, and only those that are
 not near it against all earlier ones.  Distances are verified with a banded
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarix.llm.collisions import shared_buckets
@@ -68,6 +69,8 @@ def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         starts, ends, text_of, number = starts[long], ends[long], text_of[long], number[long]
         spans = Spans(data)
         buckets = np.stack([x.view(np.int64) for x in _buckets(spans, starts, ends)], axis=1)
+        odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (data & 63).astype(np.uint64))))
+        parity = (odd[ends] ^ odd[starts]).view(np.int64)
         bags = []
         for c in range(CLASSES):
             values = np.where(np.arange(256) % CLASSES == c, BYTE_VALUES, np.uint64(0))
@@ -76,8 +79,8 @@ def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]).astype(np.int32)), pa.array(x.ravel()))
                  for x in (buckets, np.stack(bags, axis=1))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), *lists],
-            names=["doc_id", "line", "content", "buckets", "bags"])
+            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), pa.array(parity), *lists],
+            names=["doc_id", "line", "content", "parity", "buckets", "bags"])
 
 
 def within(a: bytes, b: bytes, edits: int = MAX_EDITS) -> bool:
@@ -125,13 +128,18 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["member", "bytes"])
 
 
+def may_be_near(parity: str, other: str) -> Column:
+    return F.bit_count(F.col(parity).bitwiseXOR(F.col(other))) <= 2 * MAX_EDITS
+
+
 def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
     """Distinct lines (member) with an earlier one within the edits.  ``distinct`` has each line's
-    first place and bags, ``found`` its buckets."""
-    met = shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at", "bags"), "member")
-    finer = met.select("member", "at", F.posexplode("bags").alias("class", "bag"), "bucket")
-    finer = finer.select("member", "at", F.xxhash64("bucket", "class", "bag").alias("bucket"))
-    heads = finer.groupBy("bucket").agg(F.min("at").alias("head_at"), F.max("at").alias("last_at"), F.min_by("member", "at").alias("head"))
+    first place, parity and bags, ``found`` its buckets."""
+    met = shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at", "parity", "bags"), "member")
+    finer = met.select("member", "at", "parity", F.posexplode("bags").alias("class", "bag"), "bucket")
+    finer = finer.select("member", "at", "parity", F.xxhash64("bucket", "class", "bag").alias("bucket"))
+    heads = finer.groupBy("bucket").agg(F.min("at").alias("head_at"), F.max("at").alias("last_at"), F.min_by("member", "at").alias("head"),
+                                        F.min_by("parity", "at").alias("head_parity"))
     grouped = settle(finer.join(heads.where("head_at < last_at").drop("last_at"), "bucket").distinct(), "grouped")
     wanted = grouped.select("member", "at").distinct().groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("member", "at.line")).alias("wanted"))
@@ -142,18 +150,20 @@ def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> Data
         b = content.select(F.col("member").alias("other"), F.col("bytes").alias("b"))
         return map_batches(pairs.distinct().join(a, "member").join(b, "other"), _verify, "member long").distinct()
 
-    first = settle(verify(grouped.where("head <> member").select("member", F.col("head").alias("other"))), "near")
+    first = settle(verify(grouped.where("head <> member").where(may_be_near("parity", "head_parity")).select("member", F.col("head").alias("other"))), "near")
     unclear = grouped.where("head <> member").join(first, "member", "left_anti")
-    earlier = grouped.where("head <> member").select("bucket", F.col("member").alias("other"), F.col("at").alias("other_at"))
-    second = unclear.join(earlier, "bucket").where("other_at < at").select("member", "other")
+    earlier = grouped.where("head <> member").select("bucket", F.col("member").alias("other"), F.col("at").alias("other_at"),
+                                                           F.col("parity").alias("other_parity"))
+    second = unclear.join(earlier, "bucket").where("other_at < at").where(may_be_near("parity", "other_parity")).select("member", "other")
     return first.unionByName(verify(second))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the numbers of its lines that go."""
     found = settle(map_batches(docs.select("doc_id", "text"), _lines,
-                               "doc_id long, line long, content long, buckets array<long>, bags array<long>"), "line-index")
-    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("bags").alias("bags"), F.count("*").alias("n"))
+                               "doc_id long, line long, content long, parity long, buckets array<long>, bags array<long>"), "line-index")
+    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("parity").alias("parity"),
+                                           F.first("bags").alias("bags"), F.count("*").alias("n"))
     buckets = found.select(F.explode("buckets").alias("bucket"), F.col("content").alias("member"))
     near = near_earlier(docs, distinct, buckets).select(F.col("member").alias("content"), F.lit(True).alias("near"))
     going = distinct.join(near, "content", "left").where("n > 1 or near").select("content", "at", "near")
