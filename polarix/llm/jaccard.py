@@ -13,7 +13,8 @@ Two documents link when their sets of five-word shingles overlap by at least
    stand next to each other in both.  Linked sets have at least ``n / 2 - 1`` such pairs
    in common, so the smallest of a set's pairs, all but that many, are its keys.
 3. Every set is compared with one set of each of its keys, the likely origin.  Sets that then
-   lie in different components although they share a key are compared too.  A large
+   lie in different components although they share a key are compared too, unless
+   bitmaps of their shingles prove that they differ in too many.  A large
    group of near copies thus costs one comparison a member, not one a pair.
 
 Words are runs without white space, A-Z lower-cased.  A document of one to four
@@ -40,6 +41,8 @@ SHINGLE_WORDS = 5
 #: Linked sets share this part of their union, in hundredths; the keys need more than half.
 THRESHOLD = 75
 FREQUENT = 50
+#: 64-bit words of a set's bitmap, which tells for each residue of hashes whether their number is odd.
+BITMAP_WORDS = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +116,14 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n", "h"])
 
 
+def bitmap(tokens: list[int]) -> np.ndarray:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits."""
+    at = mix(np.array(tokens, dtype=np.int64).view(np.uint64)) % np.uint64(64 * BITMAP_WORDS)
+    return np.packbits(np.bincount(at.astype(np.int64), minlength=64 * BITMAP_WORDS) % 2 == 1).view(np.int64)
+
+
 def _keys(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Index keys of each set from its shared shingles."""
+    """Index keys and bitmap of each set from its shared shingles."""
     out = []
     for n, rare, often in zip(*(batch.column(c).to_pylist() for c in ("n", "rare", "often"))):
         room = int(spare(np.int64(n))) - (n - len(rare) - len(often))
@@ -126,12 +135,13 @@ def _keys(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         out.append(keys)
     tokens = [sorted(r + o) for r, o in zip(batch.column("rare").to_pylist(), batch.column("often").to_pylist())]
     yield pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), batch.column("n"), pa.array(tokens, pa.list_(pa.int64())), pa.array(out, pa.list_(pa.int64()))],
-        names=["doc_id", "n", "tokens", "keys"])
+        [batch.column("doc_id"), batch.column("n"), pa.array(tokens, pa.list_(pa.int64())), pa.array(out, pa.list_(pa.int64())),
+         pa.array([bitmap(t) for t in tokens], pa.list_(pa.int64()))],
+        names=["doc_id", "n", "tokens", "keys", "bitmap"])
 
 
 def index_sets(docs: DataFrame, possible: DataFrame) -> DataFrame:
-    """doc_id, n, shared shingles and index keys of each set that may link."""
+    """doc_id, n, shared shingles, index keys and bitmap of each set that may link."""
     wanted = docs.select("doc_id", "text").join(possible, "doc_id").dropDuplicates(["doc_id"])
     tokens = map_batches(wanted, _tokens, "doc_id long, n long, h long")
     counted = tokens.withColumn("df", F.count("*").over(Window.partitionBy("h"))).where("df > 1")
@@ -139,7 +149,7 @@ def index_sets(docs: DataFrame, possible: DataFrame) -> DataFrame:
     sets = counted.groupBy("doc_id", "n").agg(F.collect_list(F.when(~often, F.col("h"))).alias("rare"),
                                               F.collect_list(F.when(often, F.col("h"))).alias("often"))
     sets = sets.where((F.size("rare") + F.size("often")) * 100 >= F.col("n") * THRESHOLD)
-    return settle(map_batches(sets, _keys, "doc_id long, n long, tokens array<long>, keys array<long>"), "sets")
+    return settle(map_batches(sets, _keys, "doc_id long, n long, tokens array<long>, keys array<long>, bitmap array<long>"), "sets")
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,13 +171,16 @@ def link_sets(sets: DataFrame) -> DataFrame:
     placed = settle(place_sets(keyed, first), "placed")
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                       F.max(F.when(F.col("doc_id") == F.col("head"), F.col("component"))).alias("main")).where("least < most")
-    open_keys = placed.join(split.select("key", "main"), "key")
+    open_keys = placed.join(split.select("key", "main"), "key").join(sets.select("doc_id", "bitmap"), "doc_id")
     outside = open_keys.where("component <> main").select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"),
-                                                          F.col("shared").alias("shared_a"), F.col("component").alias("of_a"))
-    inside = open_keys.where("doc_id <> head").select("key", F.col("doc_id").alias("b"), "n", "shared", "component", "main")
+                                                          F.col("shared").alias("shared_a"), F.col("component").alias("of_a"), F.col("bitmap").alias("bitmap_a"))
+    inside = open_keys.where("doc_id <> head").select("key", F.col("doc_id").alias("b"), "n", "shared", "component", "main", "bitmap")
     apart = (F.col("of_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-    most = F.least("shared", "shared_a")
-    may_link = most * 100 >= (F.col("n") + F.col("n_a") - most) * THRESHOLD
+    both = F.col("n") + F.col("n_a")
+    differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("bitmap_a")[i])) for i in range(BITMAP_WORDS)),
+                 both - F.col("shared") - F.col("shared_a"))
+    most = F.least("shared", "shared_a", F.floor((both - differ) / 2))
+    may_link = most * 100 >= (both - most) * THRESHOLD
     second = outside.join(inside, "key").where(apart & may_link).select("a", "b").distinct()
     return components(first.unionByName(verify(second, sets)))
 
