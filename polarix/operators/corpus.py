@@ -107,21 +107,18 @@ def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str =
     the returned DataFrames read the written partitions back, so later stages
     start from a short lineage that survives the loss of executors.
     """
-    validated = validated_lines(lines, mode)
-    corpus = to_corpus(validated, mode).withColumn("outcome", F.lit(records.OK))
-    rejected = to_quarantine(validated).withColumn("outcome", F.col("reason"))
-    both = corpus.select(
-        F.col("doc_id").alias("line_id"), "split", "label", "text", "product",
-        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("reason"), "outcome",
-    ).unionByName(
-        rejected.select(
-            "line_id", "split", F.lit(None).cast("double").alias("label"), F.lit(None).cast("string").alias("text"),
-            F.lit(None).cast("string").alias("product"), "file_name", "line_no", "value", "reason", "outcome",
-        )
+    valid = F.col("reason").isNull()
+    product = F.col("product") if mode == CSV else F.lit(None).cast("string")
+    judged = validated_lines(lines, mode).select(
+        "line_id", "split",
+        F.when(valid, records.encode_label(F.col("label_raw"))).alias("label"),
+        F.when(valid, normalize(F.col("text"))).alias("text"),
+        F.when(valid, product).alias("product"),
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("file_name", "line_no", "value")],
+        "reason", F.coalesce("reason", F.lit(records.OK)).alias("outcome"),
     )
     path = os.path.join(folder, "lines")
-    both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     written = spark.read.parquet(path)
     docs = written.where(F.col("outcome") == F.lit(records.OK)).select(
         F.col("line_id").alias("doc_id"), "split", "label", "text", "product"

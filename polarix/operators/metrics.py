@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarix.sources.workspace import landed
+
 SCORE = "score"
 POS = "pos"
 NEG = "neg"
@@ -39,6 +41,11 @@ def score_points(scored: DataFrame, score: str | Column, label: str = "label", k
     )
 
 
+def landed_points(scored: DataFrame, score: str | Column, label: str = "label", keys=()) -> DataFrame:
+    """The score points, written once, so that the passes over them never score a document again."""
+    return landed(score_points(scored, score, label, keys), "score-points")
+
+
 # Score points one task may take in a single range; above that, ranges split them.
 POINTS_PER_RANGE = 2_000_000
 # Largest (keys, range) offsets table that is broadcast to every task.
@@ -149,7 +156,7 @@ def areas_from_points(points: DataFrame, keys=(), ranges: int | None = None) ->
 
 def areas(scored: DataFrame, score: str | Column, label: str = "label", keys=(), ranges: int | None = None) -> DataFrame:
     """Exact PR and ROC areas of scored documents, optionally per group of ``keys``."""
-    return areas_from_points(score_points(scored, score, label, keys), keys, ranges)
+    return areas_from_points(landed_points(scored, score, label, keys), keys, ranges)
 
 
 def area_values(scored: DataFrame, score: str | Column, label: str = "label") -> tuple[float, float, int, int]:
@@ -166,7 +173,7 @@ def area_values(scored: DataFrame, score: str | Column, label: str = "label") ->
 
 def roc_points(scored: DataFrame, score: str | Column, label: str = "label") -> DataFrame:
     """One ROC point per distinct score: threshold, tp, fp, tpr, fpr."""
-    cum = cumulative(score_points(scored, score, label))
+    cum = cumulative(landed_points(scored, score, label))
     return cum.select(
         F.col(SCORE).alias("threshold"),
         "tp",
@@ -178,7 +185,7 @@ def roc_points(scored: DataFrame, score: str | Column, label: str = "label") ->
 
 def pr_points(scored: DataFrame, score: str | Column, label: str = "label") -> DataFrame:
     """One precision-recall point per distinct score: threshold, tp, fp, recall, precision."""
-    cum = cumulative(score_points(scored, score, label))
+    cum = cumulative(landed_points(scored, score, label))
     return cum.select(
         F.col(SCORE).alias("threshold"),
         "tp",
@@ -197,7 +204,7 @@ def binned_areas(scored: DataFrame, score: str | Column, label: str = "label", n
     run numbers come from the same distributed running count as the exact
     areas, so no single task sorts all scores.
     """
-    points = score_points(scored, score, label)
+    points = landed_points(scored, score, label)
     distinct = points.count()
     grouping = distinct // num_bins if num_bins > 0 else 0
     ranges = max(1, -(-distinct // POINTS_PER_RANGE))

@@ -10,7 +10,7 @@ from polarix.functions.text import normalize
 from polarix.operators import corpus as corpus_ops
 from polarix.plans.common import corpus, labelled_lines
 from polarix.sources import lines as src
-from polarix.sources.workspace import new_folder
+from polarix.sources.workspace import landed, new_folder
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +43,7 @@ def land(spark: SparkSession, folder: str, mode: str = corpus_ops.CSV):
 def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled line that cannot become a document, with the reason, as written
     to the quarantine table."""
-    _, quarantine = land(spark, folder)
-    return quarantine.select("line_id", "split", "file_name", "line_no", "value", "reason")
+    return landed(corpus_ops.to_quarantine(corpus_ops.validated_lines(labelled_lines(spark, folder))), "quarantine")
 
 
 def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:

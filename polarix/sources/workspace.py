@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_folder(spark), "polarix", f"{name}-{uuid.uuid4().hex}")
 
 
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several passes read to the shared folder, and return it as read from there."""
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
