@@ -59,13 +59,18 @@ def parse_events(events: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(time: str) -> F.Column:
+    """Calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def clean_events(events: DataFrame) -> DataFrame:
-    return parse_events(events).withColumn("arrival_day", F.date_format("arrival_time", "yyyy-MM-dd"))
+    return parse_events(events).withColumn("arrival_day", utc_day("arrival_time").cast("string"))
 
 
 def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, days: list[str],
-                  first, last) -> DataFrame | None:
-    """Ids that earlier batches wrote for the given arrival days and time range."""
+                  first: int, last: int) -> DataFrame | None:
+    """Ids that earlier batches wrote for the given arrival days and time range (microseconds)."""
     seen = None
     for table in tables:
         try:
@@ -77,7 +82,7 @@ def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, days: l
         ids = written.where(
             (F.col("batch_id") < batch_id)
             & F.col("arrival_day").isin(days)
-            & F.col("arrival_time").between(F.lit(first), F.lit(last))
+            & F.col("arrival_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         ).select("event_id")
         seen = ids if seen is None else seen.unionByName(ids)
     return seen
@@ -86,7 +91,8 @@ def _previous_ids(spark: SparkSession, tables: list[str], batch_id: int, days: l
 def fresh_messages(spark: SparkSession, batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
     """The messages of a micro-batch that no earlier batch has written."""
     unique = batch.dropDuplicates(["event_id"])
-    span = unique.groupBy("arrival_day").agg(F.min("arrival_time").alias("a"), F.max("arrival_time").alias("b")).collect()
+    arrival = F.unix_micros("arrival_time")
+    span = unique.groupBy("arrival_day").agg(F.min(arrival).alias("a"), F.max(arrival).alias("b")).collect()
     if not span:
         return unique
     days = [r["arrival_day"] for r in span]
@@ -157,6 +163,33 @@ def run_ingest(spark: SparkSession, events: DataFrame, out: StreamOutputs, trigg
     return query
 
 
+REJECTED_SCHEMA = "event_id bigint, reason string, arrival_day date, deliveries bigint"
+
+
+def run_quarantine_counts(spark: SparkSession, events: DataFrame, out: StreamOutputs, trigger: dict | None = None):
+    """Append each micro-batch's rejected messages with their number of deliveries to ``rejected``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("event_id", "reason", "arrival_day").agg(F.count("*").alias("deliveries"))
+        _overwrite(counted, out.path("rejected"), batch_id)
+
+    rejected = parse_events(events).where(F.col("reason").isNotNull())
+    return (
+        rejected.select("event_id", "reason", utc_day("arrival_time").alias("arrival_day"))
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", out.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def quarantine_summary(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """Rejected messages and their deliveries so far, per reason and arrival day."""
+    per_message = read_table(spark, out.path("rejected"), REJECTED_SCHEMA).groupBy("reason", "arrival_day", "event_id").agg(
+        F.sum("deliveries").alias("deliveries"))
+    return per_message.groupBy("reason", "arrival_day").agg(F.count("*").alias("messages"), F.sum("deliveries").alias("deliveries"))
+
+
 class IncomingScorer:
     """The count-feature Bayes model fitted once on the training lines."""
 
@@ -272,3 +305,10 @@ def stream_running_areas(spark: SparkSession, folder: str) -> DataFrame:
     scorer = IncomingScorer(spark, folder)
     run_scoring(spark, src.read_incoming_stream(spark, folder), scorer, out, running_areas=True).awaitTermination()
     return latest_areas(spark, out.path("areas"))
+
+
+def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected incoming messages per reason and arrival day: the health report of the stream."""
+    out = StreamOutputs(new_folder(spark, "rejected"))
+    run_quarantine_counts(spark, src.read_incoming_stream(spark, folder), out).awaitTermination()
+    return quarantine_summary(spark, out)

@@ -117,3 +117,22 @@ def test_table_may_be_a_folder_that_grows(spark, data_dir, tmp_path):
 def test_missing_stream_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         src.read_incoming_stream(spark, str(tmp_path))
+
+
+def test_quarantine_summary_over_a_restart_in_any_time_zone(spark, data_dir):
+    source = os.path.join(data_dir, "odd", "incoming_lines.parquet")
+    rows = pq.read_metadata(source).num_rows
+    landing = tempfile.mkdtemp(prefix="incoming-")
+    out = inc.StreamOutputs(tempfile.mkdtemp(prefix="rejected-out-"))
+    for parts, zone in (([rows // 2], "UTC"), ([rows // 2, rows - rows // 2], "Asia/Tokyo")):
+        land_chunks(source, landing, parts)
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            inc.run_quarantine_counts(spark, src.read_incoming_stream(spark, landing, max_files_per_trigger=1), out).awaitTermination()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    judged = inc.parse_events(spark.read.schema(src.EVENT_SCHEMA).parquet(source)).where("reason is not null")
+    want = judged.groupBy("reason", F.to_date("arrival_time").alias("arrival_day")).agg(
+        F.count_distinct("event_id").alias("messages"), F.count("*").alias("deliveries"))
+    got = {tuple(r) for r in inc.quarantine_summary(spark, out).collect()}
+    assert got and got == {tuple(r) for r in want.collect()}
