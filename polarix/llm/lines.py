@@ -8,8 +8,13 @@ segment as a substring near the same place of the other.  So every line is index
 its segments and probes, for its own and each slightly smaller length, the few substrings
 where a segment may have moved.  Lines that meet must also agree in the bytes of one
 of ``2 * e + 1`` classes of byte values, as ``e`` edits touch at most ``2 * e`` of them; that parts
-lines with another word in one place.  For the same reason, the parities of their byte values'
-counts may differ in at most ``2 * e`` bits, or a pair is not verified.
+lines with another word in one place.
+
+A pair is verified only if it passes a test that all near pairs pass.  Take how often each byte
+value occurs, odd or even, in what stands before some place of both lines.  An edit there
+changes the count of at most two values, counting the byte that it moves across the place, so at
+most ``2 * e`` differ.  The same holds for what stands after the place.  The test is made at
+``MARKS`` places spread over the line.
 
 Of a bucket's lines, each is verified against the earliest one, and only those that are
 not near it against all earlier ones.  Distances are verified with a banded
@@ -21,6 +26,8 @@ Null texts stay null and have no lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,8 @@ from polarix.llm.textblocks import BASE, BYTE_VALUES, Spans, lines, mix, owner,
 MAX_EDITS = 2
 MIN_BYTES = 20
 CLASSES = 2 * MAX_EDITS + 1
+MARKS = 16
+SHAPE = "struct<step: long, parities: array<long>>"
 
 
 def segments(length: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -58,6 +67,19 @@ def _buckets(spans: Spans, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.
                 yield mix(spans.hash(starts + a + shift, starts + b + shift) * BASE + (other * (MAX_EDITS + 1) + i).astype(np.uint64))
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1]).astype(np.int32)), pa.array(rows.ravel()))
+
+
+def shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StructArray:
+    """For each line the distance of its marks, and which byte values occur an odd number of times
+    before each; the last mark is the line's end."""
+    odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (data & 63).astype(np.uint64))))
+    step = np.int64(1) << np.maximum(0, np.frexp(ends - starts)[1].astype(np.int64) - int(np.log2(MARKS)))
+    marks = np.minimum(starts[:, None] + step[:, None] * np.arange(1, MARKS + 1), ends[:, None])
+    return pa.StructArray.from_arrays([pa.array(step), _lists((odd[marks] ^ odd[starts][:, None]).view(np.int64))], names=["step", "parities"])
+
+
 def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for a, b, data, offsets in text_blocks(batch.column("text")):
         starts, ends, first = lines(data, offsets)
@@ -69,18 +91,15 @@ def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         starts, ends, text_of, number = starts[long], ends[long], text_of[long], number[long]
         spans = Spans(data)
         buckets = np.stack([x.view(np.int64) for x in _buckets(spans, starts, ends)], axis=1)
-        odd = np.concatenate(([np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (data & 63).astype(np.uint64))))
-        parity = (odd[ends] ^ odd[starts]).view(np.int64)
         bags = []
         for c in range(CLASSES):
             values = np.where(np.arange(256) % CLASSES == c, BYTE_VALUES, np.uint64(0))
             sums = np.concatenate(([np.uint64(0)], np.cumsum(values[data], dtype=np.uint64)))
             bags.append((sums[ends] - sums[starts]).view(np.int64))
-        lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]).astype(np.int32)), pa.array(x.ravel()))
-                 for x in (buckets, np.stack(bags, axis=1))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), pa.array(parity), *lists],
-            names=["doc_id", "line", "content", "parity", "buckets", "bags"])
+            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), shapes(data, starts, ends),
+             _lists(buckets), _lists(np.stack(bags, axis=1))],
+            names=["doc_id", "line", "content", "shape", "buckets", "bags"])
 
 
 def within(a: bytes, b: bytes, edits: int = MAX_EDITS) -> bool:
@@ -128,18 +147,23 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["member", "bytes"])
 
 
-def may_be_near(parity: str, other: str) -> Column:
-    return F.bit_count(F.col(parity).bitwiseXOR(F.col(other))) <= 2 * MAX_EDITS
+def may_be_near(shape: str, other: str) -> Column:
+    """False only for lines that are not near.  Marks at other distances can't be compared but for
+    the last."""
+    differ = [F.col(f"{shape}.parities")[i].bitwiseXOR(F.col(f"{other}.parities")[i]) for i in range(MARKS)]
+    few = lambda bits: F.bit_count(bits) <= 2 * MAX_EDITS
+    before_and_after = reduce(and_, [few(x) & few(x.bitwiseXOR(differ[-1])) for x in differ[:-1]])
+    return few(differ[-1]) & ((F.col(f"{shape}.step") != F.col(f"{other}.step")) | before_and_after)
 
 
 def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
     """Distinct lines (member) with an earlier one within the edits.  ``distinct`` has each line's
-    first place, parity and bags, ``found`` its buckets."""
-    met = shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at", "parity", "bags"), "member")
-    finer = met.select("member", "at", "parity", F.posexplode("bags").alias("class", "bag"), "bucket")
-    finer = finer.select("member", "at", "parity", F.xxhash64("bucket", "class", "bag").alias("bucket"))
+    first place, shape and bags, ``found`` its buckets."""
+    met = shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at", "shape", "bags"), "member")
+    finer = met.select("member", "at", "shape", F.posexplode("bags").alias("class", "bag"), "bucket")
+    finer = finer.select("member", "at", "shape", F.xxhash64("bucket", "class", "bag").alias("bucket"))
     heads = finer.groupBy("bucket").agg(F.min("at").alias("head_at"), F.max("at").alias("last_at"), F.min_by("member", "at").alias("head"),
-                                        F.min_by("parity", "at").alias("head_parity"))
+                                        F.min_by("shape", "at").alias("head_shape"))
     grouped = settle(finer.join(heads.where("head_at < last_at").drop("last_at"), "bucket").distinct(), "grouped")
     wanted = grouped.select("member", "at").distinct().groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("member", "at.line")).alias("wanted"))
@@ -150,19 +174,19 @@ def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> Data
         b = content.select(F.col("member").alias("other"), F.col("bytes").alias("b"))
         return map_batches(pairs.distinct().join(a, "member").join(b, "other"), _verify, "member long").distinct()
 
-    first = settle(verify(grouped.where("head <> member").where(may_be_near("parity", "head_parity")).select("member", F.col("head").alias("other"))), "near")
+    first = settle(verify(grouped.where("head <> member").where(may_be_near("shape", "head_shape")).select("member", F.col("head").alias("other"))), "near")
     unclear = grouped.where("head <> member").join(first, "member", "left_anti")
     earlier = grouped.where("head <> member").select("bucket", F.col("member").alias("other"), F.col("at").alias("other_at"),
-                                                           F.col("parity").alias("other_parity"))
-    second = unclear.join(earlier, "bucket").where("other_at < at").where(may_be_near("parity", "other_parity")).select("member", "other")
+                                                           F.col("shape").alias("other_shape"))
+    second = unclear.join(earlier, "bucket").where("other_at < at").where(may_be_near("shape", "other_shape")).select("member", "other")
     return first.unionByName(verify(second))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the numbers of its lines that go."""
     found = settle(map_batches(docs.select("doc_id", "text"), _lines,
-                               "doc_id long, line long, content long, parity long, buckets array<long>, bags array<long>"), "line-index")
-    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("parity").alias("parity"),
+                               f"doc_id long, line long, content long, shape {SHAPE}, buckets array<long>, bags array<long>"), "line-index")
+    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("shape").alias("shape"),
                                            F.first("bags").alias("bags"), F.count("*").alias("n"))
     buckets = found.select(F.explode("buckets").alias("bucket"), F.col("content").alias("member"))
     near = near_earlier(docs, distinct, buckets).select(F.col("member").alias("content"), F.lit(True).alias("near"))

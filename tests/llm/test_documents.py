@@ -125,6 +125,21 @@ def test_edit_automaton():
         assert lines.within(a, b) == near and lines.within(*lines.trimmed(a, b)) == near
 
 
+def test_near_lines_pass_the_count_test(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(400):
+        a = bytes(rng.choice(b"abcdefgh ") for _ in range(rng.choice([20, 31, 32, 33, 64, 127, 300, 1025])))
+        b = a
+        for _ in range(lines.MAX_EDITS):
+            p = rng.randrange(len(b))
+            b = rng.choice([b[:p] + b"q" + b[p:], b[:p] + b[p + 1 :], b[:p] + b"z" + b[p + 1 :]])
+        both = lines.shapes(np.frombuffer(a + b, np.uint8), np.array([0, len(a)]), np.array([len(a), len(a + b)]))
+        rows.append([tuple(x.values()) for x in both.to_pylist()])
+    found = spark.createDataFrame(rows, f"a {lines.SHAPE}, b {lines.SHAPE}")
+    assert found.where(lines.may_be_near("a", "b")).count() == len(rows)
+
+
 def test_repeated_lines(spark):
     rng = random.Random(7)
     made, rows = [], []
