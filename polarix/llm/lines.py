@@ -80,6 +80,16 @@ def shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StructA
     return pa.StructArray.from_arrays([pa.array(step), _lists((odd[marks] ^ odd[starts][:, None]).view(np.int64))], names=["step", "parities"])
 
 
+def byte_bags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """For each line a hash of its bytes of each class, whatever their order."""
+    bags = []
+    for c in range(CLASSES):
+        values = np.where(np.arange(256) % CLASSES == c, BYTE_VALUES, np.uint64(0))
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(values[data], dtype=np.uint64)))
+        bags.append((sums[ends] - sums[starts]).view(np.int64))
+    return _lists(np.stack(bags, axis=1))
+
+
 def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for a, b, data, offsets in text_blocks(batch.column("text")):
         starts, ends, first = lines(data, offsets)
@@ -91,15 +101,9 @@ def _lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         starts, ends, text_of, number = starts[long], ends[long], text_of[long], number[long]
         spans = Spans(data)
         buckets = np.stack([x.view(np.int64) for x in _buckets(spans, starts, ends)], axis=1)
-        bags = []
-        for c in range(CLASSES):
-            values = np.where(np.arange(256) % CLASSES == c, BYTE_VALUES, np.uint64(0))
-            sums = np.concatenate(([np.uint64(0)], np.cumsum(values[data], dtype=np.uint64)))
-            bags.append((sums[ends] - sums[starts]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), shapes(data, starts, ends),
-             _lists(buckets), _lists(np.stack(bags, axis=1))],
-            names=["doc_id", "line", "content", "shape", "buckets", "bags"])
+            [batch.column("doc_id").take(pa.array(a + text_of)), pa.array(number), pa.array(spans.hash(starts, ends).view(np.int64)), _lists(buckets)],
+            names=["doc_id", "line", "content", "buckets"])
 
 
 def within(a: bytes, b: bytes, edits: int = MAX_EDITS) -> bool:
@@ -140,11 +144,16 @@ def _verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text, with what tells them apart from others."""
     rows = []
     for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
         parts = text.encode().split(b"\n")
         rows += [(w["member"], parts[w["line"]]) for w in wanted]
-    yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["member", "bytes"])
+    found = pa.array([r[1] for r in rows], pa.binary())
+    for a, b, data, offsets in text_blocks(found):
+        starts, ends = offsets[:-1], offsets[1:]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows[a:b]], pa.int64()), found[a:b], shapes(data, starts, ends), byte_bags(data, starts, ends)],
+                                         names=["member", "bytes", "shape", "bags"])
 
 
 def may_be_near(shape: str, other: str) -> Column:
@@ -158,16 +167,17 @@ def may_be_near(shape: str, other: str) -> Column:
 
 def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
     """Distinct lines (member) with an earlier one within the edits.  ``distinct`` has each line's
-    first place, shape and bags, ``found`` its buckets."""
-    met = shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at", "shape", "bags"), "member")
-    finer = met.select("member", "at", "shape", F.posexplode("bags").alias("class", "bag"), "bucket")
+    first place, ``found`` its buckets."""
+    met = settle(shared_buckets(found).join(distinct.select(F.col("content").alias("member"), "at"), "member"), "met")
+    wanted = met.select("member", "at").distinct().groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("member", "at.line")).alias("wanted"))
+    content = settle(map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), _cut,
+                                 f"member long, bytes binary, shape {SHAPE}, bags array<long>"), "lines")
+    finer = met.join(content.select("member", "shape", "bags"), "member").select("member", "at", "shape", F.posexplode("bags").alias("class", "bag"), "bucket")
     finer = finer.select("member", "at", "shape", F.xxhash64("bucket", "class", "bag").alias("bucket"))
     heads = finer.groupBy("bucket").agg(F.min("at").alias("head_at"), F.max("at").alias("last_at"), F.min_by("member", "at").alias("head"),
                                         F.min_by("shape", "at").alias("head_shape"))
     grouped = settle(finer.join(heads.where("head_at < last_at").drop("last_at"), "bucket").distinct(), "grouped")
-    wanted = grouped.select("member", "at").distinct().groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("member", "at.line")).alias("wanted"))
-    content = settle(map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), _cut, "member long, bytes binary"), "lines")
 
     def verify(pairs: DataFrame) -> DataFrame:
         a = content.select("member", F.col("bytes").alias("a"))
@@ -184,10 +194,8 @@ def near_earlier(docs: DataFrame, distinct: DataFrame, found: DataFrame) -> Data
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the numbers of its lines that go."""
-    found = settle(map_batches(docs.select("doc_id", "text"), _lines,
-                               f"doc_id long, line long, content long, shape {SHAPE}, buckets array<long>, bags array<long>"), "line-index")
-    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("shape").alias("shape"),
-                                           F.first("bags").alias("bags"), F.count("*").alias("n"))
+    found = settle(map_batches(docs.select("doc_id", "text"), _lines, "doc_id long, line long, content long, buckets array<long>"), "line-index")
+    distinct = found.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("n"))
     buckets = found.select(F.explode("buckets").alias("bucket"), F.col("content").alias("member"))
     near = near_earlier(docs, distinct, buckets).select(F.col("member").alias("content"), F.lit(True).alias("near"))
     going = distinct.join(near, "content", "left").where("n > 1 or near").select("content", "at", "near")
