@@ -238,6 +238,43 @@ def run_scoring(spark: SparkSession, events: DataFrame, scorer: IncomingScorer,
     return query
 
 
+DAY_SCHEMA = ("event_day date, events bigint, good bigint, words bigint, known bigint, labelled bigint, labelled_good bigint, "
+              "right bigint")
+
+
+def run_daily_quality(spark: SparkSession, events: DataFrame, scorer: IncomingScorer, out: StreamOutputs, trigger: dict | None = None):
+    """Append each micro-batch's counts per event day to ``days``, and the ids counted to ``counted``."""
+    counted_table = out.path("counted")
+    scored = scorer.score(clean_events(events).where(F.col("reason").isNull())).select(
+        "event_id", "arrival_time", "arrival_day", utc_day("event_time").alias("event_day"), "label", "prediction",
+        F.size("filtered").alias("words"), fx.vector_sum("features").alias("known"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with persisted(fresh_messages(spark, batch, batch_id, [counted_table])) as b:
+            _overwrite(b.select("event_id", "arrival_time", "arrival_day"), counted_table, batch_id, b.count())
+            days = b.groupBy("event_day").agg(
+                F.count("*").alias("events"), F.count_if(F.col("prediction") == 1).alias("good"), F.sum("words").alias("words"),
+                F.sum("known").cast("bigint").alias("known"), F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("labelled_good"),
+                F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+            _overwrite(days, out.path("days"), batch_id)
+
+    return (
+        scored.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", out.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def daily_quality(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """The days so far; messages without an event time share a row with a null day."""
+    names = ("events", "good", "words", "known", "labelled", "labelled_good", "right")
+    days = read_table(spark, out.path("days"), DAY_SCHEMA).groupBy("event_day").agg(*(F.sum(c).alias(c) for c in names))
+    share = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
+    return days.select("event_day", "events", share("good", "events").alias("predicted_good"), share("known", "words").alias("coverage"), "labelled",
+                       share("labelled_good", "labelled").alias("labelled_good"), share("right", "labelled").alias("accuracy"))
+
+
 def _previous_batch(spark: SparkSession, table: str, batch_id: int) -> str | None:
     """Folder of the latest batch before ``batch_id`` in a batch-partitioned table."""
     if not path_exists(spark, table):
@@ -312,3 +349,12 @@ def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     out = StreamOutputs(new_folder(spark, "rejected"))
     run_quarantine_counts(spark, src.read_incoming_stream(spark, folder), out).awaitTermination()
     return quarantine_summary(spark, out)
+
+
+def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, what the incoming messages are like and how well the Bayes model answers them: a
+    fall in coverage or accuracy says that it needs retraining."""
+    out = StreamOutputs(new_folder(spark, "daily-quality"))
+    scorer = IncomingScorer(spark, folder)
+    run_daily_quality(spark, src.read_incoming_stream(spark, folder), scorer, out).awaitTermination()
+    return daily_quality(spark, out)

@@ -136,3 +136,27 @@ def test_quarantine_summary_over_a_restart_in_any_time_zone(spark, data_dir):
         F.count_distinct("event_id").alias("messages"), F.count("*").alias("deliveries"))
     got = {tuple(r) for r in inc.quarantine_summary(spark, out).collect()}
     assert got and got == {tuple(r) for r in want.collect()}
+
+
+def test_daily_quality_over_a_restart(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    source = os.path.join(data_dir, "odd", "incoming_lines.parquet")
+    rows = pq.read_metadata(source).num_rows
+    landing = tempfile.mkdtemp(prefix="incoming-")
+    out = inc.StreamOutputs(tempfile.mkdtemp(prefix="daily-out-"))
+    scorer = inc.IncomingScorer(spark, folder)
+    for parts in ([rows // 2], [rows // 2, rows - rows // 2]):
+        land_chunks(source, landing, parts)
+        inc.run_daily_quality(spark, src.read_incoming_stream(spark, landing, max_files_per_trigger=1), scorer, out).awaitTermination()
+    known = set(scorer.features.names)
+    want = {}
+    for r in scorer.score(expected_clean(spark, source).where("reason is null")).select("event_time", "label", "prediction", "filtered").collect():
+        want.setdefault(r["event_time"] and r["event_time"].date(), []).append(r)
+    got = {r["event_day"]: tuple(r[1:]) for r in inc.daily_quality(spark, out).collect()}
+    assert got.keys() == want.keys()
+    share = lambda found: sum(found) / len(found) if found else None
+    for day, found in want.items():
+        labelled = [r for r in found if r["label"] is not None]
+        expect = (len(found), share([r["prediction"] for r in found]), share([w in known for r in found for w in r["filtered"]]), len(labelled),
+                  share([r["label"] for r in labelled]), share([r["label"] == r["prediction"] for r in labelled]))
+        assert got[day] == pytest.approx(expect)
