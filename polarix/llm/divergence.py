@@ -12,9 +12,12 @@ any word over that share keeps at least half of it after dropping, block by
 block, the words under half of it, so the candidates sent to the tasks number
 at most ``2 / COMMON_SHARE`` per language.
 
+A language has a reference once those documents hold ``REFERENCE_WORDS`` words,
+whatever else is in the table.  Where it has none, the plain rules alone decide:
+another language's letters and words say nothing about the text.
+
 Null texts have no words and fail the length rule.  A document whose language is
-null, or too rare for a reference of its own, is held against the nearest
-reference.  Without any reference the plain rules alone decide.
+null is held against the nearest reference, if there is any.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ from polarix.llm.textblocks import Spans, owner, text_blocks, words
 
 #: A word is common when it makes up this share of a language's words.
 COMMON_SHARE = 0.002
-#: A language has its own reference when it has this share of the documents.
-LANGUAGE_SHARE = 0.005
+#: A language has a reference when its documents that pass the plain rules hold so many words.
+REFERENCE_WORDS = 5000
 #: Rules on plain counts: fewer words, or a larger part of words in repeated windows, fail.
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -83,17 +86,14 @@ def _candidate_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def common_word_candidates(docs: DataFrame) -> dict[str, np.ndarray]:
-    """At most ``2 / COMMON_SHARE`` word hashes for each language with a reference."""
-    sizes = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    large = [r["lang"] for r in sizes.where(F.col("count") >= LANGUAGE_SHARE * total).collect() if r["lang"]]
-    counts = map_batches(docs.where(F.col("lang").isin(large)).select("text", "lang"), _candidate_words,
+    """At most ``2 / COMMON_SHARE`` word hashes for each language with enough words for a reference."""
+    counts = map_batches(docs.where("lang <> ''").select("text", "lang"), _candidate_words,
                          "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    all_words = counts.where("word is null").select("lang", F.col("n").alias("total"))
-    kept = counts.where("word is not null").join(F.broadcast(all_words), "lang").where(F.col("n") >= COMMON_SHARE / 2 * F.col("total"))
-    found: dict[str, list[int]] = {language: [] for language in large}
+    all_words = counts.where("word is null").where(F.col("n") >= REFERENCE_WORDS).select("lang", F.col("n").alias("total"))
+    kept = counts.join(F.broadcast(all_words), "lang").where(F.col("word").isNull() | (F.col("n") >= COMMON_SHARE / 2 * F.col("total")))
+    found: dict[str, list[int]] = {}
     for r in kept.collect():
-        found[r["lang"]].append(r["word"])
+        found.setdefault(r["lang"], []).extend([] if r["word"] is None else [r["word"]])
     return {k: np.sort(np.array(v, dtype=np.int64).view(np.uint64)) for k, v in found.items()}
 
 
@@ -139,7 +139,7 @@ def fit_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, n
         found[r["lang"]][r["kind"] == "class"][r["slot"]] = r["n"]
     references = {}
     for language, (counts, classes) in found.items():
-        if counts.sum():
+        if counts.sum() >= REFERENCE_WORDS:
             share = counts / counts.sum()
             keep = share[:-1] >= COMMON_SHARE
             kept = share[:-1][keep]
@@ -161,8 +161,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             word_text = owner(first)
             classes = class_counts(data, offsets)
             n = b - a
-            by_class, by_word = np.full(n, np.inf), np.full(n, np.inf)
-            unknown = ~np.isin(languages, list(references))
+            unknown = languages == ""
+            compared = np.isin(languages, list(references)) | (unknown & bool(references))
+            by_class, by_word = (np.where(compared, np.inf, 0.0) for _ in range(2))
             for language, (common, word_share, class_share) in references.items():
                 own = unknown | (languages == language)
                 if own.any():
@@ -171,8 +172,6 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                     histogram = word_histogram(hashes[mine], place[word_text[mine]], int(own.sum()), common)
                     by_word[own] = np.minimum(by_word[own], jensen_shannon(histogram, word_share))
                     by_class[own] = np.minimum(by_class[own], jensen_shannon(classes[own], class_share))
-            if not references:
-                by_class[:] = by_word[:] = 0.0
             far = (by_class > MAX_CLASS_DISTANCE) | (
                 (by_word > MAX_WORD_DISTANCE) & (stats["n_words"] >= MIN_WORDS_FOR_WORD_DISTANCE))
             yield pa.RecordBatch.from_arrays(

@@ -211,6 +211,22 @@ def test_rule_counts(docs, texts):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_clean_text_of_rare_languages_is_kept(spark):
+    """Made-up words: much Latin text, and little text in two other scripts, one with too few words for a reference."""
+    rng = random.Random(11)
+
+    def texts_of(letters, n, size):
+        known = ["".join(rng.choice(letters) for _ in range(rng.randint(4, 8))) for _ in range(30)]
+        return [" ".join(rng.choice(known) for _ in range(size)) for _ in range(n)]
+
+    rows = [(t, "en") for t in texts_of("abcdefghijklmnopqrstuvwxyz", 3000, 100)]
+    rows += [(t, "ru") for t in texts_of("абвгдежзиклмнопрст", 10, 600)] + [("# | $ 12 % " * 9 + " ".join(map(str, range(60))), "ru")]
+    rows += [(t, "el") for t in texts_of("αβγδεζηθικλμνξοπρσ", 3, 100)]
+    df = spark.createDataFrame([(i, t, language) for i, (t, language) in enumerate(rows)], "doc_id long, text string, lang string")
+    dropped = {i for i, r in by_id(divergence.judge_documents(df)).items() if not r["kept"]}
+    assert dropped == {3010}
+
+
 def test_quality_learns_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     found = quality.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").toPandas()
