@@ -10,7 +10,9 @@ All windows of ``WINDOW`` bytes are compared, but only those sorted that may rep
    cannot repeat; where all stretches of an anchor are equal, all their windows repeat.
 3. The rest, stretches with one anchor and different surroundings, are dealt out by
    anchor and sorted in shards (see ``induced``); windows whose common prefix with a
-   neighbour in suffix order is long enough repeat.
+   neighbour in suffix order is long enough repeat.  An anchor with more bytes around it
+   than a shard holds is split as far as it goes: each of its windows is a group of its own,
+   found by its hash and counted, so no task has to hold what surrounds a common passage.
 4. Every stretch gets its repeated windows back, and every text loses their bytes.
 
 Strings are judged on the input, so all copies go, the first one too.  Texts are UTF-8;
@@ -84,6 +86,31 @@ def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                                              names=["anchor", "content", "bytes"])
 
 
+def _windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The hash of every window of the wanted stretches, with its place in the stretch."""
+    for cut in _cut(batch):
+        for i in range(0, len(cut), 512):
+            rows = cut.slice(i, 512)
+            strings = rows.column("bytes").to_pylist()
+            counts = np.array([len(x) for x in strings]) - WINDOW + 1
+            row = np.repeat(np.arange(len(strings)), counts)
+            begins = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+            at = begins + np.cumsum([0] + [len(x) for x in strings])[row]
+            hashes = Spans(np.frombuffer(b"".join(strings), dtype=np.uint8)).hash(at, at + WINDOW)
+            yield pa.RecordBatch.from_arrays([rows.column("anchor").take(pa.array(row)), rows.column("content").take(pa.array(row)),
+                                              pa.array(begins), pa.array(hashes.view(np.int64))], names=["anchor", "content", "begin", "window"])
+
+
+def _join_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Spans of neighbouring windows of each stretch."""
+    rows = []
+    for anchor, content, begins in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "begins"))):
+        marks = np.zeros(max(begins) + 1, dtype=bool)
+        marks[begins] = True
+        rows += [(anchor, content, int(a), int(b) - 1 + WINDOW) for a, b in zip(*true_runs(marks))]
+    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 4], names=["anchor", "content", "begin", "end"])
+
+
 def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(marks.astype(np.int8), prepend=0, append=0))
     return edges[::2], edges[1::2]
@@ -115,20 +142,31 @@ def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield finish(rows)
 
 
+def _texts_with(docs: DataFrame, strings: DataFrame) -> DataFrame:
+    """The texts that hold the first of each of the given stretches, and where."""
+    wanted = strings.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("at.start", "at.length", "anchor", "content")).alias("wanted"))
+    return docs.select("doc_id", "text").join(wanted, "doc_id")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id and the list of spans (begin, end) inside repeated strings; spans may overlap."""
     stretches = settle(map_batches(docs.select("doc_id", "text"), _stretches,
                                    "doc_id long, start long, length int, anchor long, content long"), "stretches")
     strings = stretches.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "length")).alias("at"))
-    by_anchor = strings.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+    by_anchor = strings.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"), F.sum("at.length").alias("size")).where("total > 1")
     strings = settle(strings.join(by_anchor, "anchor"), "strings")
     equal = strings.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("begin"), F.col("at.length").cast("long").alias("end"))
-    wanted = strings.where("kinds > 1").groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("at.start", "at.length", "anchor", "content")).alias("wanted"))
-    texts = map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), _cut, "anchor long, content long, bytes binary")
+    mixed = strings.where("kinds > 1")
+    texts = map_batches(_texts_with(docs, mixed.where(F.col("size") <= SHARD_BYTES)), _cut, "anchor long, content long, bytes binary")
     shards = texts.repartition(shuffle_width(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
     sorted_out = shards.mapInArrow(_sort_shards, "anchor long, content long, begin long, end long")
     found = equal.unionByName(sorted_out)
+    large = mixed.where(F.col("size") > SHARD_BYTES)
+    if not large.isEmpty():
+        windows = settle(map_batches(_texts_with(docs, large), _windows, "anchor long, content long, begin long, window long"), "windows")
+        repeated = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
+        begins = windows.join(repeated, ["anchor", "window"]).groupBy("anchor", "content").agg(F.collect_list("begin").alias("begins"))
+        found = found.unionByName(map_batches(begins, _join_windows, "anchor long, content long, begin long, end long"))
     spans = stretches.join(found, ["anchor", "content"]).select("doc_id", (F.col("start") + F.col("begin")).alias("begin"),
                                                                 (F.col("start") + F.col("end")).alias("end"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

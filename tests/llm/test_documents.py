@@ -77,7 +77,7 @@ def test_group_of_near_copies_with_only_frequent_shingles(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
-def test_repeated_strings(docs, texts):
+def check_repeats(docs, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     size = repeats.WINDOW
     counts = collections.Counter(x[i : i + size] for x in raw.values() for i in range(len(x) - size + 1))
@@ -94,6 +94,34 @@ def test_repeated_strings(docs, texts):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == (len(x), gone.sum(), len(repeats.true_runs(gone)[0]), kept)
 
 
+def test_repeated_strings(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_no_shard_grows_with_a_common_passage(spark, monkeypatch):
+    """Made-up texts around one passage: more of them than a shard holds."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(5))
+    around = lambda: " ".join(word() for _ in range(rng.randint(30, 60)))
+    passages = [" ".join(word() for _ in range(n)) for n in (45, 75, 120)]
+    texts = {i: around() + passages[i % 3][rng.randint(0, 3) :] + around() for i in range(90)}
+    texts |= {90: texts[0], 91: texts[1][50:], 92: "a" * 3000, 93: texts[2] + texts[2]}
+    limit, sort = 4000, repeats._sort_shards
+
+    def watched(batches):
+        batches, sizes = list(batches), collections.Counter()
+        for b in batches:
+            for anchor, x in zip(b.column("anchor").to_pylist(), b.column("bytes").to_pylist()):
+                sizes[anchor] += len(x)
+        if sizes and max(sizes.values()) > limit:
+            raise MemoryError("an anchor outgrows its shard")
+        yield from sort(iter(batches))
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeats, "_sort_shards", watched)
+    check_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4), texts)
+
+
 def test_induced_sorting_finds_all_repeats(monkeypatch):
     monkeypatch.setattr(induced, "MEMORY", 500)  # most queue runs pass through the scratch file
     rng = random.Random(4)
