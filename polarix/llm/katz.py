@@ -1,20 +1,22 @@
 """Katz backoff language model over a whole corpus, and the scores it gives.
 
-``P(w | h)`` is the discounted share of the pair among all pairs after ``h`` if training
-has the pair, else ``alpha(h) * P(w)``.  Counts of 1 to ``K`` are discounted by
+A history ``h`` is the last words before ``w``, up to one less than the model's order.
+``P(w | h)`` is the discounted share of ``w`` among all that follows ``h`` if training has
+``h w``, else ``alpha(h) * P(w | h')``, where ``h'`` is ``h`` without its first word; a history that
+training lacks is shortened at no cost.  Counts of 1 to ``K`` are discounted by
 Good-Turing; larger ones lose as much as a count of ``K``, so every context keeps mass
 for backing off.  ``alpha(h)`` is exactly what makes the probabilities after ``h`` sum to
 one, and ``P(w)`` is the add-one share ``(c + 1) / (N + V + 1)``, whose last part stands
 for all unknown words.
 
-Vocabulary and pairs grow with the corpus, so nothing is broadcast but a few totals:
+Vocabulary and n-grams grow with the corpus, so nothing is broadcast but a few totals:
 
-1. Texts are dealt into chunks.  A chunk sends its distinct words and pairs, as sorted
+1. Texts are dealt into chunks.  A chunk sends its distinct n-grams of every size, as sorted
    64-bit hashes with their training counts, to tables partitioned by hash range.
 2. Each partition adds up the counts and answers every chunk in the order it asked.
-   One chunk is named the owner of each pair, so that later sums see a pair once.
-3. Chunks score their texts but for the ``alpha`` of tokens that back off, which are listed
-   by context.  From the pairs that they own they add up each context's seen mass.
+   One chunk is named the owner of each n-gram, so that later sums see it once.
+3. Chunks score their texts but for the ``alpha`` of each step that a token backs off, which are
+   listed by context.  From the n-grams that they own they add up each context's seen mass.
 4. Both lists meet in a join by context.
 
 Words are runs without white space, A-Z lower-cased; each text closes with an end token,
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from polarix.llm.stats import per_text
 from polarix.llm.tables import read_table, settle, shuffle_width
 from polarix.llm.textblocks import BASE, Spans, mix, text_blocks, words
 
+#: Words in the longest n-grams.
+ORDER = 3
 K = 5
 CHUNK_BYTES = 10 << 20
 START, END = np.uint64(1), np.uint64(2)
@@ -42,22 +47,27 @@ START, END = np.uint64(1), np.uint64(2)
 ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
 
 
-def tokenise(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of a chunk, the token before each, and each text's first token's number."""
+def tokenise(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a chunk, and each text's first token's number."""
     tokens, sizes = [], []
     for _, _, data, offsets in text_blocks(texts):
         starts, ends, first = words(data, offsets)
         tokens.append(np.insert(Spans(data, lower=True).hash(starts, ends), first[1:], END))
         sizes.append(np.diff(first) + 1)
-    joined = np.concatenate(tokens)
-    first = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-    before = np.concatenate(([START], joined[:-1]))
-    before[first[:-1]] = START
-    return joined, before, first
+    return np.concatenate(tokens), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
-def grams_of(tokens: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
-    return [tokens, mix(before * BASE + tokens)]
+def grams_of(tokens: np.ndarray, first: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to ``order``, the n-gram that ends at each token and the context before its
+    last word.  Texts open with as many start tokens as the context needs."""
+    grams, context, opening = tokens, np.zeros_like(tokens), np.array([START])
+    yield grams, context
+    for _ in range(1, order):
+        context = np.concatenate((opening, grams[:-1]))
+        context[first[:-1]] = opening
+        grams = mix(context * BASE + tokens)
+        yield grams, context
+        opening = mix(opening * BASE + START)
 
 
 def range_cuts(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -67,7 +77,7 @@ def range_cuts(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def discounts(ones_up: np.ndarray) -> np.ndarray:
-    """Factor for each count 0 to K, from how many pairs occur 1 to K+1 times.  Where these
+    """Factor for each count 0 to K, from how many n-grams occur 1 to K+1 times.  Where these
     numbers are too uneven for Good-Turing, half a count is taken off."""
     r = np.arange(1, K + 1)
     factors = (r - 0.5) / r
@@ -82,14 +92,14 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.where(counts <= K, factors[np.minimum(counts, K)] * counts, counts - K * (1 - factors[K]))
 
 
-def count_grams(chunks: DataFrame, parts: int) -> DataFrame:
-    """Corpus-wide counts of every chunk's words and pairs, in the order of their hashes."""
+def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
+    """Corpus-wide counts of every chunk's n-grams, in the order of their hashes."""
 
     def ask(key: tuple, texts: pa.Table) -> pa.Table:
-        tokens, before, first = tokenise(texts["text"])
+        tokens, first = tokenise(texts["text"])
         learnt = np.repeat(texts["learnt"].to_numpy().astype(bool), np.diff(first))
         rows = []
-        for size, grams in enumerate(grams_of(tokens, before), 1):
+        for size, (grams, _) in enumerate(grams_of(tokens, first, order), 1):
             found, number = np.unique(grams, return_inverse=True)
             counts = np.bincount(number[learnt], minlength=len(found)).astype(np.uint32)
             cuts = range_cuts(found, parts)
@@ -123,9 +133,9 @@ SCORES = "kind int, doc_id long, held_out boolean, n_tokens long, n_known long,
 
 def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.ndarray], learnt_texts: int) -> DataFrame:
     """Rows of three kinds: texts with their scores but for alphas; contexts that a text backs off
-    from, with how often; contexts with their seen mass and its unigram share."""
+    from, once for each time; contexts with their seen mass and what the shorter context gives the same words."""
     all_tokens, vocabulary = (float(x) for x in totals[1][:2])
-    factors = discounts(totals[2][2:])
+    factors = {size: discounts(n[2:]) for size, n in totals.items()}
 
     def rows(kind: int, n: int, **given: np.ndarray) -> pa.Table:
         types = {"kind": pa.int32(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(),
@@ -134,47 +144,48 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
         return pa.table({k: pa.array(given[k], t) if k in given else pa.nulls(n, t) for k, t in types.items()})
 
     def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        tokens, before, first = tokenise(texts["text"])
+        tokens, first = tokenise(texts["text"])
+        doc_ids = texts["doc_id"].to_numpy()
         answered = answered.sort_by([("size", "ascending"), ("part", "ascending")])
-        sizes = answered["size"].to_numpy()
-        counts, owned = [], []
-        for c, o in zip(answered["counts"].to_pylist(), answered["owned"].to_pylist()):
-            counts.append(np.frombuffer(c, dtype=np.uint32).astype(np.int64))
-            owned.append(np.unpackbits(np.frombuffer(o, dtype=np.uint8), count=len(counts[-1])).astype(bool))
-        single, pair = (np.concatenate([c for c, s in zip(counts, sizes) if s == k]) for k in (1, 2))
-        owned = np.concatenate([o for o, s in zip(owned, sizes) if s == 2])
-        _, word = np.unique(tokens, return_inverse=True)
-        _, at, both = np.unique(grams_of(tokens, before)[1], return_index=True, return_inverse=True)
-        c_word = single[word]
-        below = (c_word + 1) / (all_tokens + vocabulary + 1)
-        c_before = np.concatenate(([0], c_word[:-1]))
-        c_before[first[:-1]] = learnt_texts
-        c_pair = pair[both]
-        seen = discounted(c_pair, factors) / np.maximum(c_before, 1)
-        base = np.log10(below)
-        logs = np.where(c_pair > 0, np.log10(np.where(c_pair > 0, seen, 1)), base)
         sums = lambda x: np.add.reduceat(x, first[:-1])
-        out = [rows(TEXT, len(texts), doc_id=texts["doc_id"].to_numpy(), held_out=~texts["learnt"].to_numpy().astype(bool), n_tokens=np.diff(first),
-                    n_known=per_text(c_word > 0, first), base=sums(base), score=sums(logs))]
-        back = np.flatnonzero((c_pair == 0) & (c_before > 0))
-        text_of = np.searchsorted(first, back, side="right") - 1
-        out.append(rows(BACKOFF, len(back), doc_id=texts["doc_id"].to_numpy()[text_of], context=before[back].view(np.int64)))
-        mine = at[owned & (pair > 0)]
-        context, number = np.unique(before[mine], return_inverse=True)
-        out.append(rows(CONTEXT, len(context), context=context.view(np.int64), seen=np.bincount(number, seen[mine], len(context)),
-                        below=np.bincount(number, below[mine], len(context))))
+        out = []
+        for size, (grams, context) in enumerate(grams_of(tokens, first, len(totals)), 1):
+            mine = answered.filter(pc.equal(answered["size"], size))
+            counts = [np.frombuffer(c, dtype=np.uint32) for c in mine["counts"].to_pylist()]
+            owned = np.concatenate([np.unpackbits(np.frombuffer(o, dtype=np.uint8), count=len(c)) for o, c in zip(mine["owned"].to_pylist(), counts)]).astype(bool)
+            counts = np.concatenate(counts).astype(np.int64)
+            _, at, number = np.unique(grams, return_index=True, return_inverse=True)
+            count = counts[number]
+            if size == 1:
+                share = (count + 1) / (all_tokens + vocabulary + 1)
+                logs = base = np.log10(share)
+                known = count > 0
+            else:
+                before = np.concatenate(([0], shorter[:-1]))
+                before[first[:-1]] = learnt_texts
+                below, share = share, discounted(count, factors[size]) / np.maximum(before, 1)
+                logs = np.where(count > 0, np.log10(np.where(count > 0, share, 1)), logs)
+                back = np.flatnonzero((count == 0) & (before > 0))
+                out.append(rows(BACKOFF, len(back), doc_id=doc_ids[np.searchsorted(first, back, side="right") - 1], context=context[back].view(np.int64)))
+                at = at[owned & (counts > 0)]
+                contexts, number = np.unique(context[at], return_inverse=True)
+                out.append(rows(CONTEXT, len(contexts), context=contexts.view(np.int64), seen=np.bincount(number, share[at], len(contexts)),
+                                below=np.bincount(number, below[at], len(contexts))))
+            shorter = count
+        out.append(rows(TEXT, len(texts), doc_id=doc_ids, held_out=~texts["learnt"].to_numpy().astype(bool), n_tokens=np.diff(first),
+                        n_known=per_text(known, first), base=sums(base), score=sums(logs)))
         return pa.concat_tables(out)
 
     return settle(chunks.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(score, SCORES), "scores")
 
 
-def score_documents(docs: DataFrame, learnt: F.Column) -> DataFrame:
-    """Learn from the documents where ``learnt`` holds and score all of them."""
+def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> DataFrame:
+    """Learn n-grams of up to ``order`` words from the documents where ``learnt`` holds and score all of them."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // CHUNK_BYTES) or 1)).cast("int")
     chunks = docs.select("doc_id", "text", learnt.alias("learnt"), chunk.alias("chunk"))
-    answers = count_grams(chunks, shuffle_width(docs.sparkSession))
-    totals = {k: np.zeros(K + 3, dtype=np.int64) for k in (1, 2)}
+    answers = count_grams(chunks, shuffle_width(docs.sparkSession), order)
+    totals = {k: np.zeros(K + 3, dtype=np.int64) for k in range(1, order + 1)}
     position = answers.where("chunk = -1").select("size", F.posexplode("totals")).groupBy("size", "pos").agg(F.sum("col").alias("n"))
     for r in position.collect():
         totals[r["size"]][r["pos"]] = r["n"]

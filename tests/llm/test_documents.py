@@ -216,7 +216,7 @@ def test_backoff_scores(docs, texts):
         mass[h][0] += seen(h, w)
         mass[h][1] += below(w)
     alpha = lambda h: (1 - mass[h][0]) / (1 - mass[h][1]) if count(h) else 1.0
-    found = by_id(katz.score_documents(docs, F.col("doc_id") % 5 != 0))
+    found = by_id(katz.score_documents(docs, F.col("doc_id") % 5 != 0, order=2))
     for i, w in tokens.items():
         score = sum(math.log10(seen(h, x) if pair[h, x] else alpha(h) * below(x)) for h, x in zip([0, *w], w))
         r = found[i]
@@ -225,6 +225,38 @@ def test_backoff_scores(docs, texts):
         assert r["score"] == pytest.approx(score)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_backoff_from_longer_histories(spark, order):
+    """Made-up texts of few words, so that n-grams of every size repeat."""
+    rng = random.Random(13)
+    texts = {i: [*rng.choices("abcdefgh", [30, 20, 9, 5, 3, 2, 1, 1], k=rng.randint(0, 40)), None] for i in range(80)}
+    texts[80] = ["a", "unseen", "b", "a", "b", None]
+    after = collections.defaultdict(collections.Counter)
+    for i, words in texts.items():
+        if i % 5:
+            padded = [0] * (order - 1) + words
+            for j, w in enumerate(words, order - 1):
+                for k in range(order):
+                    after[tuple(padded[j - k : j])][w] += 1
+    factors = {k: katz.discounts(np.array([sum(c == n for h, x in after.items() if len(h) == k for c in x.values()) for n in range(1, katz.K + 2)]))
+               for k in range(1, order)}
+
+    def share(h, w):
+        seen = after.get(h, {})
+        if not h:
+            return (seen.get(w, 0) + 1) / (sum(seen.values()) + len(seen) + 1)
+        if w in seen:
+            return float(katz.discounted(np.array([seen[w]]), factors[len(h)])[0]) / sum(seen.values())
+        return share(h[1:], w) * (1 - sum(share(h, x) for x in seen)) / (1 - sum(share(h[1:], x) for x in seen))
+
+    df = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in texts.items()], "doc_id long, text string").repartition(3)
+    found = by_id(katz.score_documents(df, F.col("doc_id") % 5 != 0, order=order))
+    for i, words in texts.items():
+        padded = [0] * (order - 1) + words
+        want = sum(math.log10(share(tuple(padded[j : j + order - 1]), w)) for j, w in enumerate(words))
+        assert found[i]["score"] == pytest.approx(want)
+
+
 def test_rule_counts(docs, texts):
     found = by_id(divergence.judge_documents(docs))
     for i, t in texts.items():
