@@ -4,8 +4,9 @@ Conversations become training sequences in which turns shared from the start are
 written once.  All distinct conversations are sorted by the chain of their turns'
 hashes, which is the depth-first order of the prefix tree; each sorted partition is
 then read as a stream and cut into sequences of about ``SEQUENCE_CHARS``
-characters.  A shared beginning is written once per sequence, so a first turn that
-very many conversations share costs a little repetition instead of one huge group.
+characters, or as many as the shared beginning has if that is longer, which itself is
+not counted.  A shared beginning is written once per sequence, so a first turn that very
+many conversations share costs a little repetition instead of one huge group.
 
 A sequence is its text and one segment per turn: where it starts and ends, the
 position id of its first character (positions count along the conversation, not
@@ -138,8 +139,10 @@ def format_conversations(gathered: DataFrame) -> DataFrame:
         current = Sequence()
         for batch in batches:
             for r in batch.to_pylist():
-                new = sum(len(t["text"]) for t in r["turns"][current.shared(r["chain"]) :])
-                if current.parts and current.length + new > SEQUENCE_CHARS:
+                n = current.shared(r["chain"])
+                common = current.path[n - 1]["position"] + current.path[n - 1]["end"] - current.path[n - 1]["start"] if n else 0
+                new = sum(len(t["text"]) for t in r["turns"][n:])
+                if current.parts and current.length - common + new > max(SEQUENCE_CHARS, common):
                     yield row(current)
                     current = Sequence()
                 current.add(r["turns"], r["chain"])

@@ -41,6 +41,16 @@ def test_conversations_share_turns_and_come_back(spark, monkeypatch):
             assert segment["position"] == sum(a["end"] - a["start"] for a in segment["ancestors"])
 
 
+def test_long_first_turn_is_written_once_for_many(spark):
+    # Made-up chats that open with the same turn, longer than a sequence usually is.
+    opening = "rules " * (chat.SEQUENCE_CHARS // 5)
+    rows = [(c, t, "user", text) for c in range(60) for t, text in enumerate((opening, f"question {c}"))]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    sequences = chat.format_conversations(chat.gather_turns(df)).collect()
+    assert sum(s["closes"] for x in sequences for s in x["segments"]) == 60
+    assert sum(len(x["text"]) for x in sequences) < 10 * len(opening)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((900, 32)) * rng.uniform(0.5, 2, (900, 1))
