@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,9 +89,8 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Phrases]]:
         yield a, Phrases(data, offsets, languages[a:b])
 
 
-def _scan(docs: DataFrame, step: int, since: np.ndarray) -> DataFrame:
+def _scan(docs: DataFrame, step: int, known: Broadcast) -> DataFrame:
     """key, start (the scan it became active in) and n of the phrases active in this scan."""
-    known = docs.sparkSession.sparkContext.broadcast(since)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for _, block in _blocks(batch):
@@ -125,11 +125,13 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     since = np.full(1 << SLOT_BITS, NEVER, dtype=np.uint8)
     counted, step, last = None, 0, 0
     while step < last + SHARDS:
-        found = _scan(texts.where(F.col("shard") == step % SHARDS).select("lang", "text"), step, since)
+        known = spark.sparkContext.broadcast(since)
+        found = _scan(texts.where(F.col("shard") == step % SHARDS).select("lang", "text"), step, known)
         rows = found if counted is None else found.unionByName(counted)
         frequent = (F.col("n") >= threshold) | (_length() == 0)
         open_still = F.col("start") + SHARDS > step + 1
         counted = settle(rows.groupBy("key").agg(F.min("start").alias("start"), F.sum("n").alias("n")).where(frequent | open_still), "phrase-counts")
+        known.destroy()
         parts = counted.where((F.col("n") >= threshold) & _length().between(1, LONGEST - 1))
         reached = np.unpackbits(slot_map(parts, "key", SLOT_BITS), bitorder="little").view(bool) & (since == NEVER)
         step += 1
