@@ -168,15 +168,24 @@ def _found(doc: np.ndarray, start: np.ndarray, end: np.ndarray, window: np.ndarr
                                        pa.nulls(len(doc), pa.int64()) if window is None else pa.array(window)], names=["doc_id", "start", "end", "window"])
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """doc_id, start and end of all windows but the earliest of each kind."""
+    place = F.struct("doc_id", "start")
+    kinds = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("first < last")
+    kinds = settle(kinds.drop("last"), "windows")
+    # Kinds with a large share of all windows, at most GROUPS of them, are looked up without a shuffle.
+    share = (kinds.agg(F.sum("n")).first()[0] or 0) // GROUPS
+    frequent = F.broadcast(kinds.where(F.col("n") > share).select("window", F.col("first").alias("known")))
+    looked_up = windows.join(frequent, "window", "left")
+    others = looked_up.where("known is null").drop("known").join(kinds.where(F.col("n") <= share), "window").where(place > F.col("first"))
+    return looked_up.where(place > F.col("known")).select("doc_id", "start", "end").unionByName(others.select("doc_id", "start", "end"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id and the spans of words (start, end) that repeat earlier ones; spans may overlap."""
     dealt = seeds(docs.where("doc_id is not null").select("doc_id", "text")).repartition("anchor", "part")
     found = settle(dealt.sortWithinPartitions("anchor", "part", "doc_id", "at").mapInArrow(_extend, FOUND), "matches")
-    place = F.struct("doc_id", "start")
-    rest = found.where("window is not null")
-    earliest = rest.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    late = rest.join(earliest, "window").where(place > F.col("first"))
-    spans = found.where("window is null").select("doc_id", "start", "end").unionByName(late.select("doc_id", "start", "end"))
+    spans = found.where("window is null").drop("window").unionByName(_later_windows(found.where("window is not null")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
