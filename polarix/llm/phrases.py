@@ -18,7 +18,8 @@ Texts that are null have no words, a null language counts as ``und``, and repeat
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from polarix.llm.slots import holds, slot_map, slots_of
 from polarix.llm.tables import map_batches, read_table, settle
-from polarix.llm.textblocks import BASE, LOWER, Spans, cut_spans, mix, owner, text_blocks
+from polarix.llm.textblocks import BASE, LOWER, Spans, cut_spans, mix, text_blocks
 from polarix.sources.workspace import new_folder
 
 THRESHOLD = 30
@@ -36,7 +37,7 @@ LONGEST = 4
 TOP = 2000
 #: A phrase goes if a longer one around it has at least this share of its occurrences, in percent.
 ABSORBED = 80
-SHARDS = 4
+SHARDS = 3
 SLOT_BITS = 24
 NEVER = 255
 UNKNOWN_LANGUAGE = "und"
@@ -54,33 +55,54 @@ def _language_hashes(column: pa.Array) -> np.ndarray:
 
 
 class Phrases:
-    """All phrases of one block of texts: ``keys[k][i]`` names the ``k`` words from word ``i`` on in their
-    language, ``whole[k][i]`` tells whether they lie in one piece.  The lowest bits of a key hold ``k``;
-    ``keys[0]`` names the language alone."""
+    """The phrases of one block of texts.  A phrase's key names its words in its language; the lowest bits hold
+    their number.  The key of no words stands for the language alone."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> None:
-        self.data, self.rows = data, languages
+        self.data, self.languages = data, languages
         self.starts, self.ends = cut_spans(IS_WORD[data], offsets)
         self.text_of = np.searchsorted(offsets, self.starts, side="right") - 1
-        piece = np.cumsum(IS_BREAK[data])[self.starts] + self.text_of
-        language = languages[self.text_of]
-        hashes = joined = Spans(data, lower=True).hash(self.starts, self.ends)
-        self.keys, self.whole = [self._named(language, 0)], [np.ones(len(piece), dtype=bool)]
-        for k in range(1, LONGEST + 1):
-            if k > 1:
-                joined = joined[:-1] * BASE + hashes[k - 1 :]
-            n = len(joined)
-            self.keys.append(self._named(mix(joined) ^ language[:n], k))
-            self.whole.append(piece[:n] == piece[k - 1 :])
-            if not n:
-                break
+        self.piece = np.cumsum(IS_BREAK[data])[self.starts] + self.text_of
+        self.hashes = Spans(data, lower=True).hash(self.starts, self.ends)
+        self.together = (self.starts[1:] == self.ends[:-1] + 1) & (data[self.ends[:-1]] == 32) if len(self.starts) else np.empty(0, bool)
+
+    def words_by_language(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Key, first text and number of words of each language."""
+        known, first, place = np.unique(self.languages, return_index=True, return_inverse=True)
+        counts = np.bincount(place[self.text_of], minlength=len(known))
+        return self._key(known, 0), first, counts
 
     @staticmethod
-    def _named(values: np.ndarray, k: int) -> np.ndarray:
+    def _key(values: np.ndarray, k: int) -> np.ndarray:
         return mix(values) & ~np.uint64(7) | np.uint64(k)
 
-    def text(self, i: int, k: int) -> str:
-        return b" ".join(LOWER[self.data[a:b]].tobytes() for a, b in zip(self.starts[i : i + k], self.ends[i : i + k])).decode()
+    def levels(self, reached: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of words: the first words of all phrases whose parts have been reached, their keys, and
+        when the later part was.  ``reached`` says since when a key has been, or NEVER."""
+        n, joined = len(self.hashes), self.hashes
+        since, places = np.zeros(n, dtype=np.uint8), np.arange(n)
+        for k in range(1, LONGEST + 1):
+            if k > 1:
+                joined = joined[:-1] * BASE + self.hashes[k - 1 :]
+                since = np.maximum(level[:-1], level[1:])
+                places = np.flatnonzero((since != NEVER) & (self.piece[: len(since)] == self.piece[k - 1 :]))
+            keys = self._key(mix(joined[places]) ^ self.languages[self.text_of[places]], k)
+            yield k, places, keys, since[places]
+            if len(joined) < 2 or k == LONGEST:
+                break
+            level = np.full(len(joined), NEVER, dtype=np.uint8)
+            level[places] = reached(keys)
+
+    def texts(self, places: np.ndarray, k: int) -> list[str]:
+        """The ``k`` words from each place on, joined by spaces."""
+        lowered = LOWER[self.data].tobytes()
+        out = [lowered[a:b].decode() for a, b in zip(self.starts[places].tolist(), self.ends[places + k - 1].tolist())]
+        apart = np.zeros(len(places), dtype=bool)
+        for j in range(k - 1):
+            apart |= ~self.together[places + j]
+        for i in np.flatnonzero(apart).tolist():
+            out[i] = " ".join(w for w in re.split("[ \t]+", out[i]))
+        return out
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Phrases]]:
@@ -93,22 +115,19 @@ def _scan(docs: DataFrame, step: int, known: Broadcast) -> DataFrame:
     """key, start (the scan it became active in) and n of the phrases active in this scan."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def rows(keys: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(n)], names=["key", "start", "n"])
+
         for _, block in _blocks(batch):
-            active, begun = [], []
             if step < SHARDS:
-                active += block.keys[:2]
-                begun += [np.zeros(len(x), dtype=np.uint8) for x in block.keys[:2]]
-            for k in range(2, len(block.keys)):
-                reached = known.value[slots_of(block.keys[k - 1], SLOT_BITS)]
-                start = np.maximum(reached[:-1], reached[1:])
-                now = block.whole[k] & (start <= step) & (step - SHARDS < start.astype(np.int16))
-                active.append(block.keys[k][now])
-                begun.append(start[now])
-            keys, first, counts = np.unique(np.concatenate(active) if active else np.empty(0, np.uint64), return_index=True, return_counts=True)
-            start = np.concatenate(begun)[first] if len(keys) else np.empty(0, np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(start.astype(np.int16)), pa.array(counts)], names=["key", "start", "n"])
+                keys, _, n = block.words_by_language()
+                yield rows(keys, np.zeros(len(keys)), n)
+            for _, _, keys, start in block.levels(lambda x: known.value[slots_of(x, SLOT_BITS)]):
+                now = step - SHARDS < start.astype(np.int16)
+                keys, first, n = np.unique(keys[now], return_index=True, return_counts=True)
+                yield rows(keys, start[now][first], n)
 
-    return map_batches(docs, count, "key long, start short, n long")
+    return map_batches(docs, count, "key long, start int, n long")
 
 
 def _length(key: str = "key") -> Column:
@@ -146,15 +165,20 @@ def _named(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     def name(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         languages = batch.column("lang").fill_null(UNKNOWN_LANGUAGE)
+
+        def rows(keys: np.ndarray, texts: np.ndarray, phrases: list[str], k: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), languages.take(pa.array(texts)), pa.array(phrases, pa.string()),
+                                               pa.array(np.full(len(keys), k, dtype=np.int32))], names=["key", "lang", "phrase", "words"])
+
         for a, block in _blocks(batch):
-            for k, keys in enumerate(block.keys):
-                places = np.flatnonzero(block.whole[k] & holds(wanted.value, slots_of(keys, SLOT_BITS)))
-                keys, first = np.unique(keys[places], return_index=True)
-                places = places[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), languages.take(pa.array(a + block.text_of[places])),
-                     pa.array([block.text(i, k) for i in places], pa.string()), pa.array(np.full(len(places), k, dtype=np.int32))],
-                    names=["key", "lang", "phrase", "words"])
+            keys, first, _ = block.words_by_language()
+            yield rows(keys, a + first, [""] * len(keys), 0)
+            found = lambda x: np.where(holds(wanted.value, slots_of(x, SLOT_BITS)), 0, NEVER)
+            for k, places, keys, _ in block.levels(found):
+                keys, first = np.unique(keys, return_index=True)
+                frequent = found(keys) != NEVER
+                places = places[first[frequent]]
+                yield rows(keys[frequent], a + block.text_of[places], block.texts(places, k), k)
 
     named = map_batches(docs.select("lang", "text"), name, "key long, lang string, phrase string, words int")
     once = named.groupBy("key").agg(*(F.min(c).alias(c) for c in ("lang", "phrase", "words")))
