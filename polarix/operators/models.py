@@ -16,19 +16,16 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polarix.operators import svm
+
 # Settings of the comparison job.
 BAYES_SMOOTHING = 1.0
 LOGREG_MAX_ITER = 100
 LOGREG_REG = 0.2
-# The hinge's kink is rounded over about 1 / SVM_SHARPNESS of a margin.
-SVM_SHARPNESS = 300.0
-SVM_MAX_ITER = 500
 SVM_REG = 0.1
 FOREST_TREES = 100
 FOREST_DEPTH = 4
@@ -119,55 +116,15 @@ def score_logreg(model: LogisticRegressionModel, docs: DataFrame) -> DataFrame:
 
 # --- linear SVM ------------------------------------------------------------
 
-class LinearSvm:
-    """A fitted margin ``b + w.x``, held as the logistic model that it was fitted through."""
-
-    def __init__(self, model: LogisticRegressionModel, features: str, sharpness: float) -> None:
-        self.model, self.features, self.sharpness = model, features, sharpness
-
-    @property
-    def coefficients(self) -> DenseVector:
-        return DenseVector(self.model.coefficients.toArray()[:-1] / self.sharpness)
-
-    @property
-    def intercept(self) -> float:
-        return self.model.intercept / self.sharpness
-
-
-def _with_side(docs: DataFrame, features: str, side: F.Column) -> DataFrame:
-    """Add one more feature, which shifts a document's margin."""
-    return VectorAssembler(inputCols=[features, "_side"], outputCol="_sided").transform(docs.withColumn("_side", side))
-
+def fit_svm(train: DataFrame, features: str = "features", label: str = "label", reg: float = SVM_REG) -> svm.LinearSvm:
+    """L2-regularised hinge-loss model: mean hinge + (reg / 2) * sum_j (s_j w_j)^2, at its exact minimum."""
+    class_counts(train, label)
+    return svm.fit(train, features, label, reg)
 
-def fit_svm(train: DataFrame, features: str = "features", label: str = "label",
-            max_iter: int = SVM_MAX_ITER, reg: float = SVM_REG, sharpness: float = SVM_SHARPNESS) -> LinearSvm:
-    """L2-regularised hinge-loss model: mean hinge + (reg / 2) * sum_j (s_j w_j)^2.
 
-    Quasi-Newton steps stall on the hinge's kink, so the loss is smoothed to
-    ``log(1 + exp(g * (1 - y * margin))) / g``, at most ``log(2) / g`` above the hinge.  That is a
-    logistic regression on margins times g with one more feature, -y, whose coefficient
-    is held at g by bounds.
-    """
-    class_counts(train, label)
-    sided = _with_side(train, features, F.lit(1.0) - 2 * F.col(label)).persist()
-    width = len(sided.select("_sided").first()[0])
-    wide = [1e9] * (width - 1)
-    fitted = LogisticRegression(
-        maxIter=max_iter, regParam=reg / sharpness, family="binomial", featuresCol="_sided", labelCol=label,
-        lowerBoundsOnCoefficients=DenseMatrix(1, width, [-x for x in wide] + [sharpness]),
-        upperBoundsOnCoefficients=DenseMatrix(1, width, wide + [sharpness]),
-        lowerBoundsOnIntercepts=DenseVector([-1e9]), upperBoundsOnIntercepts=DenseVector([1e9])).fit(sided)
-    sided.unpersist()
-    return LinearSvm(fitted, features, sharpness)
-
-
-def score_svm(model: LinearSvm, docs: DataFrame) -> DataFrame:
+def score_svm(model: svm.LinearSvm, docs: DataFrame) -> DataFrame:
     """margin = b + w.x and prediction = margin > 0; there is no probability."""
-    inner = model.model
-    raw = vector_to_array(F.col(inner.getRawPredictionCol()))
-    scored = inner.transform(_with_side(docs, model.features, F.lit(0.0))).withColumn("margin", raw[1] / model.sharpness)
-    scored = scored.drop(inner.getRawPredictionCol(), inner.getProbabilityCol(), inner.getPredictionCol(), "_side", "_sided")
-    return scored.withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return model.margins(docs).withColumn("prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 # --- random forest ---------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from polarix.operators import models
+from polarix.operators import models, svm
 from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only
 
 
@@ -114,25 +114,55 @@ def test_forest_separates_separable_data(spark):
     assert all(r["prediction"] == r["label"] for r in scored)
 
 
+def exact_minimum(X, side, margins, reg):
+    """Weights and intercept at the exact minimum, by an active-set method from margins near it.
+
+    The multipliers of the documents on the margin solve a linear system.  That all multipliers lie between
+    0 and 1, and that the other documents keep their side of the margin, proves the minimum.
+    """
+    n, slack = len(side), 1 - side * margins
+    on, inside = abs(slack) < 1e-4, slack >= 1e-4
+    pull = (X @ X.T) * side / (reg * n)
+    for _ in range(20):
+        m = on.sum()
+        system = np.zeros((m + 1, m + 1))
+        system[:m, :m], system[:m, m], system[m, :m] = pull[np.ix_(on, on)], 1, side[on]
+        known = np.append(side[on] - pull[np.ix_(on, inside)].sum(axis=1), -side[inside].sum())
+        solved = np.linalg.lstsq(system, known, rcond=None)[0]
+        multipliers = inside.astype(float)
+        multipliers[on] = solved[:m]
+        slack = 1 - side * (pull @ multipliers + solved[m])
+        low, high = multipliers < -1e-9, multipliers > 1 + 1e-9
+        crossed = (~on & inside & (slack < -1e-9)) | (~on & ~inside & (slack > 1e-9))
+        if not (low | high | crossed).any():
+            return (multipliers * side) @ X / (reg * n), solved[m]
+        on, inside = (on & ~low & ~high) | crossed, (inside & ~crossed) | high
+    raise AssertionError("no exact minimum found")
+
+
 @pytest.mark.parametrize("kind", [COUNTS, TFIDF])
-def test_svm_objective_within_one_percent_of_its_minimum(spark, data_dir, kind):
-    """Any feasible point of the dual problem bounds the minimum from below."""
-    docs = documents(spark, os.path.join(data_dir, "sf0.01"), splits=("train",)).select("doc_id", "label", "filtered")
-    train = Featurizer(kind, only(docs.withColumn("split", F.lit("train")), "train")).transform(docs).coalesce(1).persist()
-    rows = train.select("label", "features").collect()
-    X = np.array([r["features"].toArray() for r in rows])
-    y = np.array([r["label"] for r in rows])
+def test_svm_test_margins_match_the_exact_minimum(spark, data_dir, kind):
+    docs = documents(spark, os.path.join(data_dir, "sf0.01")).select("doc_id", "split", "label", "filtered").persist()
+    features = Featurizer(kind, only(docs, "train"))
+    train, test = (features.transform(only(docs, s)).select("label", "features").persist() for s in ("train", "test"))
     model = models.fit_svm(train)
-    margins = [r["margin"] for r in models.score_svm(model, train).select("margin").collect()]
-    train.unpersist()
-    w, b = model.coefficients.toArray(), model.intercept
-    assert np.allclose(margins, X @ w + b)
-    sign = 2 * y - 1
-    weight = 1 / (1 + np.exp(-np.clip(models.SVM_SHARPNESS * (1 - sign * (X @ w + b)), -500, 500))) / len(y)
-    good, bad = weight[sign > 0].sum(), weight[sign < 0].sum()
-    weight *= np.where(sign > 0, min(good, bad) / good, min(good, bad) / bad)
+    X, T = (np.array([r["features"].toArray() for r in part.select("features").collect()]) for part in (train, test))
+    side = 2 * np.array([r["label"] for r in train.select("label").collect()]) - 1
     spread = X.std(axis=0, ddof=1)
-    pull = (weight * sign) @ X
-    bound = weight.sum() - ((pull[spread > 0] / spread[spread > 0]) ** 2).sum() / (2 * models.SVM_REG)
-    assert bound > 0
-    assert objective_svm(X, y, w, b, models.SVM_REG) <= 1.01 * bound
+    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0)
+    weights, intercept = exact_minimum(X * scale, side, X @ model.coefficients.toArray() + model.intercept, models.SVM_REG)
+    exact = T @ (weights * scale) + intercept
+    found = np.array([r["margin"] for r in models.score_svm(model, test).select("margin").collect()])
+    for df in (docs, train, test):
+        df.unpersist()
+    off = abs(found - exact) > 0.01 * abs(exact)
+    assert not off.any(), (found[off], exact[off])
+
+
+def test_svm_is_the_same_from_one_block_and_from_many(spark):
+    df, X, y = synthetic(spark)
+    one = svm.fit(df, "features", "label", 0.1)
+    many = svm.fit(df, "features", "label", 0.1, entries_per_task=700)
+    assert np.allclose(one.coefficients.toArray(), many.coefficients.toArray(), atol=1e-4)
+    assert one.intercept == pytest.approx(many.intercept, abs=1e-4)
+    assert one.coefficients[4] == 0.0
