@@ -47,15 +47,16 @@ def reject_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def validated_lines(lines: DataFrame, mode: str = CSV) -> DataFrame:
+def validated_lines(lines: DataFrame, mode: str = CSV, repeats: bool = True) -> DataFrame:
     """One row per distinct line id with its parse and its reject reason.
 
     Repeats are dropped first, on the raw line: the shuffle then spreads the
     regular-expression work over all cores even when the input arrives in a
-    few large row groups, and copies are never parsed twice.
+    few large row groups, and copies are never parsed twice.  Lines read from
+    text files have no repeats: each is a line of its own.
     """
-    keep = ["line_id", "split", "file_name", "line_no", "value"]
-    return reject_reason(parse_lines(distinct_lines(lines.select(*keep)), mode))
+    kept = lines.select("line_id", "split", "file_name", "line_no", "value")
+    return reject_reason(parse_lines(distinct_lines(kept) if repeats else kept, mode))
 
 
 def to_corpus(validated: DataFrame, mode: str = CSV) -> DataFrame:
@@ -98,7 +99,8 @@ CORPUS_COLUMNS = ["doc_id", "split", "label", "text", "product"]
 QUARANTINE_COLUMNS = ["line_id", "split", "file_name", "line_no", "value", "reason"]
 
 
-def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str = CSV) -> tuple[DataFrame, DataFrame]:
+def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str = CSV,
+                repeats: bool = True) -> tuple[DataFrame, DataFrame]:
     """Write the cleaned corpus and the quarantine in one pass over the lines.
 
     One table, ``folder/lines``, is partitioned by ``outcome``: 'ok' holds the
@@ -109,7 +111,7 @@ def land_corpus(spark: SparkSession, lines: DataFrame, folder: str, mode: str =
     """
     valid = F.col("reason").isNull()
     product = F.col("product") if mode == CSV else F.lit(None).cast("string")
-    judged = validated_lines(lines, mode).select(
+    judged = validated_lines(lines, mode, repeats).select(
         "line_id", "split",
         F.when(valid, records.encode_label(F.col("label_raw"))).alias("label"),
         F.when(valid, normalize(F.col("text"))).alias("text"),

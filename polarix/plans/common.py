@@ -39,14 +39,16 @@ def sized(df: DataFrame, rows: int, per_partition: int = DOCS_PER_PARTITION) ->
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
+LEAST_SPREAD = 8
+
+
 def spread(df: DataFrame, rows: int, per_partition: int = DOCS_PER_PARTITION) -> DataFrame:
-    """At least one partition per core for compute-bound fits such as tree growing.
+    """A layout for tree growing that follows from the documents alone.
 
-    Histogram aggregation does real work per row, so unlike the overhead-bound
-    linear optimisers it gains from every core even on small inputs.
+    Trees are sampled by partition and place, so the number of partitions, the partition of each document and its
+    place in it must not depend on the input's layout or the number of cores.
     """
-    wanted = max(-(-rows // per_partition), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+    return df.repartition(max(-(-rows // per_partition), LEAST_SPREAD), "doc_id").sortWithinPartitions("doc_id")
 
 
 def labelled_lines(spark: SparkSession, folder: str, splits=(src.TRAIN, src.TEST)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Featurisers are fitted once per feature kind on the train documents and the
 vectors of both splits are cached once; every classifier of that kind reuses
-them.  The time of a shared featuriser is charged to every cell that uses it,
+them.  The time of tokenising and of a shared featuriser is charged to every cell that uses it,
 so each cell's runtime reads as if the cell ran alone.  Both areas of a cell
 come from one pass over its test scores.
 """
@@ -57,7 +57,7 @@ class CellTiming:
 class FeatureSet:
     """Cached vectors of one feature kind for both splits."""
 
-    def __init__(self, kind: str, docs: DataFrame, counts: dict[str, int]):
+    def __init__(self, kind: str, docs: DataFrame, counts: dict[str, int], tokenize_sec: float = 0.0):
         start = time.perf_counter()
         train_docs = only(docs, src.TRAIN)
         self.featurizer = Featurizer(kind, train_docs)
@@ -69,7 +69,7 @@ class FeatureSet:
         self.test = sized(test, counts.get(src.TEST, 0)).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
         self.test.count()
-        self.seconds = time.perf_counter() - start
+        self.seconds = tokenize_sec + time.perf_counter() - start
 
     def release(self) -> None:
         self.train.unpersist()
@@ -111,13 +111,15 @@ def run_cells(spark: SparkSession, docs: DataFrame, cells=None, rank_by: str = "
     wanted = set(cells) if cells is not None else None
     kinds_needed = {k for _, k in FEATURES if wanted is None or any((m, k) in wanted for _, m, _ in MODELS)}
     results: dict[tuple[str, str], CellTiming] = {}
+    start = time.perf_counter()
     docs = docs.select("doc_id", "split", "label", "filtered").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["split"]: r["count"] for r in docs.groupBy("split").count().collect()}
+        tokenize_sec = time.perf_counter() - start
         for feature_name, kind in FEATURES:
             if kind not in kinds_needed:
                 continue
-            fs = FeatureSet(kind, docs, counts)
+            fs = FeatureSet(kind, docs, counts, tokenize_sec)
             try:
                 for model_name, key, score_col in MODELS:
                     if wanted is not None and (key, kind) not in wanted:
@@ -141,14 +143,14 @@ def report_rows(timings: list[CellTiming]) -> list[tuple]:
 
 
 def compare_lines(spark: SparkSession, lines: DataFrame, output: str, mode: str = corpus_ops.CSV,
-                  cells=None, rank_by: str = "probability") -> tuple[DataFrame, list[CellTiming]]:
+                  cells=None, rank_by: str = "probability", repeats: bool = True) -> tuple[DataFrame, list[CellTiming]]:
     """The whole job from landed lines to the CSV report in ``output``.
 
     The output folder is checked before any training; rejected lines are
     written to a quarantine table beside the cleaned corpus.
     """
     report_sink.ensure_absent(spark, output)
-    corpus, _ = corpus_ops.land_corpus(spark, lines, new_folder(spark, "corpus"), mode)
+    corpus, _ = corpus_ops.land_corpus(spark, lines, new_folder(spark, "corpus"), mode, repeats)
     timings = run_cells(spark, fx.add_filtered(corpus), cells, rank_by)
     report = spark.createDataFrame(report_rows(timings), report_sink.REPORT_SCHEMA)
     report_sink.write_report_csv(spark, report, output)
@@ -171,10 +173,15 @@ def compare_classifiers_split_parse(spark: SparkSession, folder: str) -> DataFra
     return _compare(spark, folder, corpus_ops.SPLIT)
 
 
+def _landed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus from written tables, so that no cell's time includes parsing."""
+    corpus, _ = corpus_ops.land_corpus(spark, labelled_lines(spark, folder), new_folder(spark, "corpus"))
+    return fx.add_filtered(corpus)
+
+
 def runtime_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds spent featurising, fitting, scoring and evaluating in each of the eight cells."""
-    docs = fx.add_filtered(corpus_ops.prepare_corpus(labelled_lines(spark, folder)))
-    timings = run_cells(spark, docs)
+    timings = run_cells(spark, _landed_documents(spark, folder))
     rows = [
         (t.model, t.feature, t.featurize_sec, t.fit_sec, t.score_sec, t.evaluate_sec, t.total_sec, t.minutes)
         for t in timings
@@ -185,8 +192,7 @@ def runtime_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cell(spark: SparkSession, folder: str, key: str, kind: str) -> DataFrame:
-    docs = fx.add_filtered(corpus_ops.prepare_corpus(labelled_lines(spark, folder)))
-    rows = report_rows(run_cells(spark, docs, cells=[(key, kind)]))
+    rows = report_rows(run_cells(spark, _landed_documents(spark, folder), cells=[(key, kind)]))
     return spark.createDataFrame(rows, report_sink.REPORT_SCHEMA)
 
 

@@ -53,7 +53,6 @@ def read_lines(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path).withColumn("split", F.lit(split))
 
 
-
 def read_train(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, table_path(folder, TRAIN_TABLE), TRAIN)
 
@@ -63,13 +62,13 @@ def read_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Plain (optionally compressed) text files as landed lines.
+    """Text files, plain or compressed, as landed lines: a file, or all files under a folder.
 
-    Text files carry no key, so each line gets a generated 64-bit id; the file
-    and 1-based line position are not tracked for this source.
+    Lines end at line feeds only.  Text files carry no key, so each line gets a generated 64-bit id and
+    equal lines stay apart; the line's position in its file is not tracked.
     """
     return (
-        spark.read.text(path)
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
         .select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from polarix.operators import models, svm
-from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only
+from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, spread
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +166,14 @@ def test_svm_is_the_same_from_one_block_and_from_many(spark):
     assert np.allclose(one.coefficients.toArray(), many.coefficients.toArray(), atol=1e-4)
     assert one.intercept == pytest.approx(many.intercept, abs=1e-4)
     assert one.coefficients[4] == 0.0
+
+
+def test_forest_is_the_same_from_two_layouts(spark):
+    _, X, y = synthetic(spark)
+    rows = [(i, float(y[i]), Vectors.dense(X[i])) for i in range(len(y))]
+    forests = []
+    for layout in (rows, rows[::-1]):
+        df = spark.createDataFrame(layout, ["doc_id", "label", "features"]).repartition(1 + len(forests) * 6)
+        forests.append(models.fit_forest(spread(df, len(y)), trees=10, depth=3))
+    a, b = (f.toDebugString.split("\n", 1)[1] for f in forests)
+    assert a == b
