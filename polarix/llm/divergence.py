@@ -7,7 +7,7 @@ reference; tables, shouting, symbol litter and word salad do not.
 
 The references are the pooled histograms of all documents of a language that
 pass the plain length and repetition rules.  A common word has at least
-``COMMON_SHARE`` of the language's words.  Such words are found in two passes:
+``COMMON_SHARE`` of the words of those documents.  Such words are found in two passes over them:
 any word over that share keeps at least half of it after dropping, block by
 block, the words under half of it, so the candidates sent to the tasks number
 at most ``2 / COMMON_SHARE`` per language.
@@ -68,15 +68,15 @@ def _languages(batch: pa.RecordBatch, a: int, b: int) -> np.ndarray:
 
 
 def _candidate_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Per block and language: all its words, and those with half the common share."""
+    """Per block and language, of texts that pass the plain rules: all words, and those with half the common share."""
     for a, b, data, offsets in text_blocks(batch.column("text")):
         languages = _languages(batch, a, b)
         starts, ends, first = words(data, offsets)
         hashes = Spans(data, lower=True).hash(starts, ends)
-        word_text = owner(first)
+        word_text, good = owner(first), ~base_failed(block_stats(data, offsets))
         out = []
-        for language in set(languages):
-            found, counts = np.unique(hashes[(languages == language)[word_text]], return_counts=True)
+        for language in set(languages[good]):
+            found, counts = np.unique(hashes[(good & (languages == language))[word_text]], return_counts=True)
             keep = counts >= max(1, COMMON_SHARE / 2 * counts.sum())
             out += [(language, None, int(counts.sum()))]
             out += [(language, int(w), int(c)) for w, c in zip(found[keep].view(np.int64), counts[keep])]

@@ -325,3 +325,37 @@ def test_empty_tables(docs):
                   divergence.judge_documents(none), bytebpe.encode_documents(none, os.path.join(tokenizers, bytebpe.VOCABULARY)),
                   packing.pack_documents(none, os.path.join(tokenizers, packing.VOCABULARY))):
         assert found.count() == 0
+
+
+def test_verdicts_do_not_depend_on_how_documents_are_spread(spark, tmp_path):
+    """Made-up documents, most of which fail the plain rules and would hide common words if they counted."""
+    rng = random.Random(21)
+    common, rare = [f"{"abcdefgh"[i % 8]}{"ouie"[i % 4]}{"rstlnm"[i % 6]}" for i in range(24)], lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
+    rows = [(i, " ".join(rng.choice(common) for _ in range(120)), "xx") for i in range(60)]
+    rows += [(100 + i, " ".join(rare() for _ in range(40)), "xx") for i in range(1500)]
+    rows += [(5000, " ".join(rare() for _ in range(120)), "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = []
+    for files in (1, 7):
+        path = str(tmp_path / str(files))
+        docs.repartition(files).write.parquet(path)
+        judged = divergence.judge_documents(spark.read.parquet(path)).collect()
+        found.append({r["doc_id"]: (r["kept"], round(r["word_distance"], 9), round(r["class_distance"], 9)) for r in judged})
+    assert found[0] == found[1]
+    assert found[0][0][0] and not found[0][5000][0]
+
+    def distance(p, q):
+        m = {k: (p.get(k, 0) + q.get(k, 0)) / 2 for k in {*p, *q}}
+        apart = lambda x: sum(v * math.log2(v / m[k]) for k, v in x.items() if v)
+        return math.sqrt((apart(p) + apart(q)) / 2)
+
+    def shares(texts, known):
+        counts = collections.Counter(w if w in known else None for t in texts for w in t.split())
+        return {k: n / counts.total() for k, n in counts.items()}
+
+    good = [t for _, t, _ in rows if len(t.split()) >= 50]
+    every = shares(good, {w for t in good for w in t.split()})
+    known = {w for w, share in every.items() if share >= divergence.COMMON_SHARE}
+    for i in (0, 5000):
+        text = next(t for j, t, _ in rows if j == i)
+        assert found[0][i][1] == pytest.approx(distance(shares([text], known), shares(good, known)), abs=1e-6)
