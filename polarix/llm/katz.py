@@ -15,13 +15,13 @@ Vocabulary and n-grams grow with the corpus, so nothing is broadcast but a few t
    64-bit hashes with their training counts, to tables partitioned by hash range.
 2. Each partition adds up the counts and answers every chunk in the order it asked.
    One chunk is named the owner of each n-gram, so that later sums see it once.
-3. Chunks score their texts but for the ``alpha`` of each step that a token backs off, which are
-   listed by context.  From the n-grams that they own they add up each context's seen mass.
-4. Both lists meet in a join by context.
+3. Chunks score their texts but for the ``alpha`` of each step that a token backs off.  From the n-grams
+   that they own they add up each context's seen mass.
+4. Each chunk asks once for every distinct context that it backs off from, and is answered in the same way.
 
 Words are runs without white space, A-Z lower-cased; each text closes with an end token,
 which is counted and scored.  Null and empty texts are just that token.  With nothing to learn from,
-every token has the probability 1.
+every token has the probability 1.  Repeated rows are counted and scored each.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ K = 5
 CHUNK_BYTES = 10 << 20
 START, END = np.uint64(1), np.uint64(2)
 
-ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
+ANSWERS = "chunk int, size int, part int, width int, counts binary, owned binary, totals array<long>"
 
 
 def tokenise(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +92,16 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.where(counts <= K, factors[np.minimum(counts, K)] * counts, counts - K * (1 - factors[K]))
 
 
+def pack_counts(counts: np.ndarray) -> tuple[int, bytes]:
+    """The counts in 4 bytes each, or in 8 if one needs them."""
+    width = 4 if not len(counts) or counts.max() < 1 << 32 else 8
+    return width, counts.astype(f"u{width}").tobytes()
+
+
+def unpack_counts(width: int, packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=f"u{width}").astype(np.int64)
+
+
 def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
     """Corpus-wide counts of every chunk's n-grams, in the order of their hashes."""
 
@@ -117,43 +127,54 @@ def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
         owned[np.unique(number, return_index=True)[1]] = True
         cuts = np.cumsum([0] + [len(g) for g in grams])
         size, part = (k.as_py() for k in key)
-        rows = [(chunk, size, part, total[number[a:b]].astype(np.uint32).tobytes(), np.packbits(owned[a:b]).tobytes(), None)
+        rows = [(chunk, size, part, *pack_counts(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), None)
                 for chunk, a, b in zip(asked["chunk"].to_pylist(), cuts, cuts[1:])]
-        rows.append((-1, size, part, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
-        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "counts", "owned", "totals"])
+        rows.append((-1, size, part, None, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "width", "counts", "owned", "totals"])
 
     asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk int, size int, part int, grams binary, counts binary")
     return settle(asked.groupBy("size", "part").applyInArrow(answer, ANSWERS), "ngrams")
 
 
-TEXT, BACKOFF, CONTEXT = 0, 1, 2
-SCORES = "kind int, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, context long, seen double, below double"
+TEXT, ASKED, MASS = 0, 1, 2
+SCORES = pa.schema([
+    ("kind", pa.int32()), ("chunk", pa.int32()), ("part", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+    ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("steps", pa.binary()), ("contexts", pa.binary()),
+    ("seen", pa.binary()), ("below", pa.binary())])
+SCORED = ("kind int, chunk int, part int, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
+          "steps binary, contexts binary, seen binary, below binary")
 
 
-def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.ndarray], learnt_texts: int) -> DataFrame:
-    """Rows of three kinds: texts with their scores but for alphas; contexts that a text backs off
-    from, once for each time; contexts with their seen mass and what the shorter context gives the same words."""
+def _rows(kind: int, n: int, **given) -> pa.Table:
+    given["kind"] = np.full(n, kind)
+    return pa.table({f.name: pa.array(given[f.name], f.type) if f.name in given else pa.nulls(n, f.type) for f in SCORES})
+
+
+def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.ndarray], learnt_texts: int, parts: int) -> DataFrame:
+    """Rows of three kinds: texts with their scores but for alphas, and the numbers of the contexts they back off
+    from; these contexts, each once a chunk, by range; contexts with their seen mass and what the
+    shorter context gives the same words, by range."""
     all_tokens, vocabulary = (float(x) for x in totals[1][:2])
     factors = {size: discounts(n[2:]) for size, n in totals.items()}
 
-    def rows(kind: int, n: int, **given: np.ndarray) -> pa.Table:
-        types = {"kind": pa.int32(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(),
-                 "score": pa.float64(), "context": pa.int64(), "seen": pa.float64(), "below": pa.float64()}
-        given["kind"] = np.full(n, kind)
-        return pa.table({k: pa.array(given[k], t) if k in given else pa.nulls(n, t) for k, t in types.items()})
+    def by_range(kind: int, chunk: int, contexts: np.ndarray, **values: np.ndarray) -> pa.Table:
+        cuts = range_cuts(contexts, parts)
+        spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return _rows(kind, len(spans), chunk=[chunk] * len(spans), part=[i for i, _, _ in spans],
+                     **{k: [v[a:b].tobytes() for _, a, b in spans] for k, v in {"contexts": contexts, **values}.items()})
 
     def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, first = tokenise(texts["text"])
-        doc_ids = texts["doc_id"].to_numpy()
+        chunk = texts["chunk"][0].as_py()
         answered = answered.sort_by([("size", "ascending"), ("part", "ascending")])
         sums = lambda x: np.add.reduceat(x, first[:-1])
-        out = []
+        out, left, places = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for size, (grams, context) in enumerate(grams_of(tokens, first, len(totals)), 1):
             mine = answered.filter(pc.equal(answered["size"], size))
-            counts = [np.frombuffer(c, dtype=np.uint32) for c in mine["counts"].to_pylist()]
+            counts = [unpack_counts(w, c) for w, c in zip(mine["width"].to_pylist(), mine["counts"].to_pylist())]
             owned = np.concatenate([np.unpackbits(np.frombuffer(o, dtype=np.uint8), count=len(c)) for o, c in zip(mine["owned"].to_pylist(), counts)]).astype(bool)
-            counts = np.concatenate(counts).astype(np.int64)
+            counts = np.concatenate(counts)
             _, at, number = np.unique(grams, return_index=True, return_inverse=True)
             count = counts[number]
             if size == 1:
@@ -166,17 +187,58 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
                 below, share = share, discounted(count, factors[size]) / np.maximum(before, 1)
                 logs = np.where(count > 0, np.log10(np.where(count > 0, share, 1)), logs)
                 back = np.flatnonzero((count == 0) & (before > 0))
-                out.append(rows(BACKOFF, len(back), doc_id=doc_ids[np.searchsorted(first, back, side="right") - 1], context=context[back].view(np.int64)))
+                left.append(context[back])
+                places.append(back)
                 at = at[owned & (counts > 0)]
                 contexts, number = np.unique(context[at], return_inverse=True)
-                out.append(rows(CONTEXT, len(contexts), context=contexts.view(np.int64), seen=np.bincount(number, share[at], len(contexts)),
-                                below=np.bincount(number, below[at], len(contexts))))
+                out.append(by_range(MASS, chunk, contexts, seen=np.bincount(number, share[at], len(contexts)), below=np.bincount(number, below[at], len(contexts))))
             shorter = count
-        out.append(rows(TEXT, len(texts), doc_id=doc_ids, held_out=~texts["learnt"].to_numpy().astype(bool), n_tokens=np.diff(first),
-                        n_known=per_text(known, first), base=sums(base), score=sums(logs)))
+        asked, number = np.unique(np.concatenate(left), return_inverse=True)
+        out.append(by_range(ASKED, chunk, asked))
+        places = np.concatenate(places)
+        order = np.argsort(places, kind="stable")
+        cuts = np.searchsorted(places[order], first)
+        steps = number[order].astype(np.int32)
+        out.append(_rows(TEXT, len(texts), chunk=texts["chunk"], doc_id=texts["doc_id"], held_out=~texts["learnt"].to_numpy().astype(bool),
+                         n_tokens=np.diff(first), n_known=per_text(known, first), base=sums(base), score=sums(logs),
+                         steps=[steps[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]))
         return pa.concat_tables(out)
 
-    return settle(chunks.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(score, SCORES), "scores")
+    return settle(chunks.groupBy("chunk").cogroup(answers.where("chunk >= 0").groupBy("chunk")).applyInArrow(score, SCORED), "scores")
+
+
+def backoff_weights(scores: DataFrame) -> DataFrame:
+    """The logarithms of the alphas that each chunk asked for, in its order."""
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        def joined(name: str, kind: str) -> np.ndarray:
+            return np.concatenate([np.empty(0, kind)] + [np.frombuffer(x, dtype=kind) for x in mass[name].to_pylist()])
+
+        mass, asked = (rows.filter(pc.equal(rows["kind"], kind)) for kind in (MASS, ASKED))
+        contexts, number = np.unique(joined("contexts", "u8"), return_inverse=True)
+        seen, below = (np.bincount(number, joined(name, "f8"), len(contexts)) for name in ("seen", "below"))
+        alphas = np.append(np.log10((1 - seen) / (1 - below)), 0.0)
+        found = []
+        for wanted in asked["contexts"].to_pylist():
+            wanted = np.frombuffer(wanted, dtype="u8")
+            at = np.searchsorted(contexts, wanted)
+            known = np.append(contexts, 0)[at] == wanted
+            found.append(alphas[np.where(known, at, -1)].tobytes())
+        return pa.table([asked["chunk"], asked["part"], pa.array(found, pa.binary())], names=["chunk", "part", "alphas"])
+
+    return scores.where(F.col("kind") != TEXT).select("kind", "chunk", "part", "contexts", "seen", "below").groupBy("part").applyInArrow(
+        weigh, "chunk int, part int, alphas binary")
+
+
+def _complete(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """Each text's score with the weights of all its steps."""
+    weights = weights.sort_by("part")
+    alphas = np.concatenate([np.empty(0)] + [np.frombuffer(x, dtype="f8") for x in weights["alphas"].to_pylist()])
+    extra = [alphas[np.frombuffer(x, dtype=np.int32)].sum() for x in texts["steps"].to_pylist()]
+    return texts.select(COMPLETE).append_column("full", pc.add(texts["score"], pa.array(extra, pa.float64())))
+
+
+COMPLETE = ["doc_id", "held_out", "n_tokens", "n_known", "base"]
 
 
 def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> DataFrame:
@@ -184,18 +246,18 @@ def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> Da
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // CHUNK_BYTES) or 1)).cast("int")
     chunks = docs.select("doc_id", "text", learnt.alias("learnt"), chunk.alias("chunk"))
-    answers = count_grams(chunks, shuffle_width(docs.sparkSession), order)
+    parts = shuffle_width(docs.sparkSession)
+    answers = count_grams(chunks, parts, order)
     totals = {k: np.zeros(K + 3, dtype=np.int64) for k in range(1, order + 1)}
     position = answers.where("chunk = -1").select("size", F.posexplode("totals")).groupBy("size", "pos").agg(F.sum("col").alias("n"))
     for r in position.collect():
         totals[r["size"]][r["pos"]] = r["n"]
-    scores = score_chunks(chunks, answers, totals, docs.where(learnt).count())
-    alphas = scores.where(F.col("kind") == CONTEXT).groupBy("context").agg(F.sum("seen").alias("seen"), F.sum("below").alias("below")).select(
-        "context", F.log10((1 - F.col("seen")) / (1 - F.col("below"))).alias("alpha"))
-    backed = scores.where(F.col("kind") == BACKOFF).select("doc_id", "context").join(alphas, "context").groupBy("doc_id").agg(F.sum("alpha").alias("alpha"))
-    texts = scores.where(F.col("kind") == TEXT).join(backed, "doc_id", "left")
-    return texts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals[1][0])).cast("long").alias("train_tokens"),
-                        F.col("base").alias("base_score"), (F.col("score") + F.coalesce("alpha", F.lit(0.0))).alias("score"))
+    scores = score_chunks(chunks, answers, totals, docs.where(learnt).count(), parts)
+    texts = scores.where(F.col("kind") == TEXT).select("chunk", *COMPLETE, "score", "steps").groupBy("chunk")
+    full = texts.cogroup(backoff_weights(scores).groupBy("chunk")).applyInArrow(
+        _complete, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, full double")
+    return full.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals[1][0])).cast("long").alias("train_tokens"),
+                       F.col("base").alias("base_score"), F.col("full").alias("score"))
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -359,3 +359,8 @@ def test_verdicts_do_not_depend_on_how_documents_are_spread(spark, tmp_path):
     for i in (0, 5000):
         text = next(t for j, t, _ in rows if j == i)
         assert found[0][i][1] == pytest.approx(distance(shares([text], known), shares(good, known)), abs=1e-6)
+
+
+def test_counts_over_four_bytes_are_kept():
+    for counts in ([0, 7], [3, (1 << 32) + 5], []):
+        assert katz.unpack_counts(*katz.pack_counts(np.array(counts, dtype=np.int64))).tolist() == counts
