@@ -16,7 +16,7 @@ Vocabulary and n-grams grow with the corpus, so nothing is broadcast but a few t
 2. Each partition adds up the counts and answers every chunk in the order it asked.
    One chunk is named the owner of each n-gram, so that later sums see it once.
 3. Chunks score their texts but for the ``alpha`` of each step that a token backs off.  From the n-grams
-   that they own they add up each context's seen mass.
+   that they own they add up what each context lost by discounting.
 4. Each chunk asks once for every distinct context that it backs off from, and is answered in the same way.
 
 Words are runs without white space, A-Z lower-cased; each text closes with an end token,
@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarix.llm.stats import per_text
-from polarix.llm.tables import read_table, settle, shuffle_width
+from polarix.llm.tables import read_table, release_shuffles, settle, shuffle_width
 from polarix.llm.textblocks import BASE, Spans, mix, text_blocks, words
 
 #: Words in the longest n-grams.
 ORDER = 3
 K = 5
-CHUNK_BYTES = 10 << 20
+CHUNK_BYTES = 6 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 ANSWERS = "chunk int, size int, part int, width int, counts binary, owned binary, totals array<long>"
@@ -141,9 +141,9 @@ TEXT, ASKED, MASS = 0, 1, 2
 SCORES = pa.schema([
     ("kind", pa.int32()), ("chunk", pa.int32()), ("part", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
     ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("steps", pa.binary()), ("contexts", pa.binary()),
-    ("seen", pa.binary()), ("below", pa.binary())])
+    ("lost", pa.binary()), ("below", pa.binary())])
 SCORED = ("kind int, chunk int, part int, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-          "steps binary, contexts binary, seen binary, below binary")
+          "steps binary, contexts binary, lost binary, below binary")
 
 
 def _rows(kind: int, n: int, **given) -> pa.Table:
@@ -153,8 +153,8 @@ def _rows(kind: int, n: int, **given) -> pa.Table:
 
 def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.ndarray], learnt_texts: int, parts: int) -> DataFrame:
     """Rows of three kinds: texts with their scores but for alphas, and the numbers of the contexts they back off
-    from; these contexts, each once a chunk, by range; contexts with their seen mass and what the
-    shorter context gives the same words, by range."""
+    from; these contexts, each once a chunk, by range; contexts with the mass that discounting takes from what
+    follows them and the mass that the shorter context gives the same words, by range."""
     all_tokens, vocabulary = (float(x) for x in totals[1][:2])
     factors = {size: discounts(n[2:]) for size, n in totals.items()}
 
@@ -184,14 +184,16 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
             else:
                 before = np.concatenate(([0], shorter[:-1]))
                 before[first[:-1]] = learnt_texts
-                below, share = share, discounted(count, factors[size]) / np.maximum(before, 1)
+                kept = discounted(count, factors[size])
+                below, share, lost = share, kept / np.maximum(before, 1), (count - kept) / np.maximum(before, 1)
                 logs = np.where(count > 0, np.log10(np.where(count > 0, share, 1)), logs)
                 back = np.flatnonzero((count == 0) & (before > 0))
                 left.append(context[back])
                 places.append(back)
                 at = at[owned & (counts > 0)]
                 contexts, number = np.unique(context[at], return_inverse=True)
-                out.append(by_range(MASS, chunk, contexts, seen=np.bincount(number, share[at], len(contexts)), below=np.bincount(number, below[at], len(contexts))))
+                mass = (np.bincount(number, x[at], len(contexts)).astype(np.float32) for x in (lost, below))
+                out.append(by_range(MASS, chunk, contexts, **dict(zip(("lost", "below"), mass))))
             shorter = count
         asked, number = np.unique(np.concatenate(left), return_inverse=True)
         out.append(by_range(ASKED, chunk, asked))
@@ -216,8 +218,8 @@ def backoff_weights(scores: DataFrame) -> DataFrame:
 
         mass, asked = (rows.filter(pc.equal(rows["kind"], kind)) for kind in (MASS, ASKED))
         contexts, number = np.unique(joined("contexts", "u8"), return_inverse=True)
-        seen, below = (np.bincount(number, joined(name, "f8"), len(contexts)) for name in ("seen", "below"))
-        alphas = np.append(np.log10((1 - seen) / (1 - below)), 0.0)
+        lost, below = (np.bincount(number, joined(name, "f4"), len(contexts)) for name in ("lost", "below"))
+        alphas = np.append(np.log10(lost / (1 - below)), 0.0)
         found = []
         for wanted in asked["contexts"].to_pylist():
             wanted = np.frombuffer(wanted, dtype="u8")
@@ -226,7 +228,7 @@ def backoff_weights(scores: DataFrame) -> DataFrame:
             found.append(alphas[np.where(known, at, -1)].tobytes())
         return pa.table([asked["chunk"], asked["part"], pa.array(found, pa.binary())], names=["chunk", "part", "alphas"])
 
-    return scores.where(F.col("kind") != TEXT).select("kind", "chunk", "part", "contexts", "seen", "below").groupBy("part").applyInArrow(
+    return scores.where(F.col("kind") != TEXT).select("kind", "chunk", "part", "contexts", "lost", "below").groupBy("part").applyInArrow(
         weigh, "chunk int, part int, alphas binary")
 
 
@@ -248,6 +250,7 @@ def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> Da
     chunks = docs.select("doc_id", "text", learnt.alias("learnt"), chunk.alias("chunk"))
     parts = shuffle_width(docs.sparkSession)
     answers = count_grams(chunks, parts, order)
+    release_shuffles(docs.sparkSession)
     totals = {k: np.zeros(K + 3, dtype=np.int64) for k in range(1, order + 1)}
     position = answers.where("chunk = -1").select("size", F.posexplode("totals")).groupBy("size", "pos").agg(F.sum("col").alias("n"))
     for r in position.collect():

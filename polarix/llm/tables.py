@@ -43,3 +43,9 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterator[pa.Reco
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count the session uses for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now: it does so once their plans are garbage,
+    which a driver with free memory notices late."""
+    spark.sparkContext._jvm.System.gc()
