@@ -44,7 +44,7 @@ K = 5
 CHUNK_BYTES = 6 << 20
 START, END = np.uint64(1), np.uint64(2)
 
-ANSWERS = "chunk int, size int, part int, width int, counts binary, owned binary, totals array<long>"
+ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
 
 
 def tokenise(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +92,24 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.where(counts <= K, factors[np.minimum(counts, K)] * counts, counts - K * (1 - factors[K]))
 
 
-def pack_counts(counts: np.ndarray) -> tuple[int, bytes]:
-    """The counts in 4 bytes each, or in 8 if one needs them."""
-    width = 4 if not len(counts) or counts.max() < 1 << 32 else 8
-    return width, counts.astype(f"u{width}").tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Numbers by byte position, all first bytes before all second ones, so that Spark's compression
+    takes out the positions that hold only zeros."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def unpack_counts(width: int, packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, dtype=f"u{width}").astype(np.int64)
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Ascending hashes by their distances, which are small where there are many."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, "u8"), dtype=np.uint64)
 
 
 def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
@@ -111,33 +121,35 @@ def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
         rows = []
         for size, (grams, _) in enumerate(grams_of(tokens, first, order), 1):
             found, number = np.unique(grams, return_inverse=True)
-            counts = np.bincount(number[learnt], minlength=len(found)).astype(np.uint32)
+            counts = np.bincount(number[learnt], minlength=len(found))
             cuts = range_cuts(found, parts)
-            rows += [(key[0].as_py(), size, i, found[a:b].tobytes(), counts[a:b].tobytes())
+            rows += [(key[0].as_py(), size, i, pack_sorted(found[a:b]), pack(counts[a:b]))
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                         names=["chunk", "size", "part", "grams", "counts"])
 
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x, dtype=np.uint64) for x in asked["grams"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in asked["counts"].to_pylist()])
+        grams = [unpack_sorted(x) for x in asked["grams"].to_pylist()]
+        counts = np.concatenate([unpack(x, "i8") for x in asked["counts"].to_pylist()])
         found, number = np.unique(np.concatenate(grams), return_inverse=True)
         total = np.bincount(number, counts, len(found)).astype(np.int64)
         owned = np.zeros(len(number), dtype=bool)
         owned[np.unique(number, return_index=True)[1]] = True
         cuts = np.cumsum([0] + [len(g) for g in grams])
         size, part = (k.as_py() for k in key)
-        rows = [(chunk, size, part, *pack_counts(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), None)
+        rows = [(chunk, size, part, pack(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), None)
                 for chunk, a, b in zip(asked["chunk"].to_pylist(), cuts, cuts[1:])]
-        rows.append((-1, size, part, None, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
-        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "width", "counts", "owned", "totals"])
+        rows.append((-1, size, part, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "counts", "owned", "totals"])
 
     asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk int, size int, part int, grams binary, counts binary")
     return settle(asked.groupBy("size", "part").applyInArrow(answer, ANSWERS), "ngrams")
 
 
 TEXT, ASKED, MASS = 0, 1, 2
+#: Parts of one in which the mass below a context is sent.
+FINE = float(1 << 44)
 SCORES = pa.schema([
     ("kind", pa.int32()), ("chunk", pa.int32()), ("part", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
     ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("steps", pa.binary()), ("contexts", pa.binary()),
@@ -162,7 +174,7 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
         cuts = range_cuts(contexts, parts)
         spans = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return _rows(kind, len(spans), chunk=[chunk] * len(spans), part=[i for i, _, _ in spans],
-                     **{k: [v[a:b].tobytes() for _, a, b in spans] for k, v in {"contexts": contexts, **values}.items()})
+                     contexts=[pack_sorted(contexts[a:b]) for _, a, b in spans], **{k: [pack(v[a:b]) for _, a, b in spans] for k, v in values.items()})
 
     def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, first = tokenise(texts["text"])
@@ -172,7 +184,7 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
         out, left, places = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for size, (grams, context) in enumerate(grams_of(tokens, first, len(totals)), 1):
             mine = answered.filter(pc.equal(answered["size"], size))
-            counts = [unpack_counts(w, c) for w, c in zip(mine["width"].to_pylist(), mine["counts"].to_pylist())]
+            counts = [unpack(c, "i8") for c in mine["counts"].to_pylist()]
             owned = np.concatenate([np.unpackbits(np.frombuffer(o, dtype=np.uint8), count=len(c)) for o, c in zip(mine["owned"].to_pylist(), counts)]).astype(bool)
             counts = np.concatenate(counts)
             _, at, number = np.unique(grams, return_index=True, return_inverse=True)
@@ -192,8 +204,8 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
                 places.append(back)
                 at = at[owned & (counts > 0)]
                 contexts, number = np.unique(context[at], return_inverse=True)
-                mass = (np.bincount(number, x[at], len(contexts)).astype(np.float32) for x in (lost, below))
-                out.append(by_range(MASS, chunk, contexts, **dict(zip(("lost", "below"), mass))))
+                lost, below = (np.bincount(number, x[at], len(contexts)) for x in (lost, below))
+                out.append(by_range(MASS, chunk, contexts, lost=lost.astype(np.float32), below=np.rint(below * FINE).astype(np.int64)))
             shorter = count
         asked, number = np.unique(np.concatenate(left), return_inverse=True)
         out.append(by_range(ASKED, chunk, asked))
@@ -213,16 +225,14 @@ def backoff_weights(scores: DataFrame) -> DataFrame:
     """The logarithms of the alphas that each chunk asked for, in its order."""
 
     def weigh(rows: pa.Table) -> pa.Table:
-        def joined(name: str, kind: str) -> np.ndarray:
-            return np.concatenate([np.empty(0, kind)] + [np.frombuffer(x, dtype=kind) for x in mass[name].to_pylist()])
-
         mass, asked = (rows.filter(pc.equal(rows["kind"], kind)) for kind in (MASS, ASKED))
-        contexts, number = np.unique(joined("contexts", "u8"), return_inverse=True)
-        lost, below = (np.bincount(number, joined(name, "f4"), len(contexts)) for name in ("lost", "below"))
-        alphas = np.append(np.log10(lost / (1 - below)), 0.0)
+        contexts, number = np.unique(np.concatenate([np.empty(0, np.uint64)] + [unpack_sorted(x) for x in mass["contexts"].to_pylist()]), return_inverse=True)
+        lost, below = (np.bincount(number, np.concatenate([np.empty(0)] + [unpack(x, kind) for x in mass[name].to_pylist()]), len(contexts))
+                       for name, kind in (("lost", "f4"), ("below", "i8")))
+        alphas = np.append(np.log10(lost / (1 - below / FINE)), 0.0)
         found = []
         for wanted in asked["contexts"].to_pylist():
-            wanted = np.frombuffer(wanted, dtype="u8")
+            wanted = unpack_sorted(wanted)
             at = np.searchsorted(contexts, wanted)
             known = np.append(contexts, 0)[at] == wanted
             found.append(alphas[np.where(known, at, -1)].tobytes())
@@ -256,6 +266,7 @@ def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> Da
     for r in position.collect():
         totals[r["size"]][r["pos"]] = r["n"]
     scores = score_chunks(chunks, answers, totals, docs.where(learnt).count(), parts)
+    release_shuffles(docs.sparkSession)
     texts = scores.where(F.col("kind") == TEXT).select("chunk", *COMPLETE, "score", "steps").groupBy("chunk")
     full = texts.cogroup(backoff_weights(scores).groupBy("chunk")).applyInArrow(
         _complete, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, full double")

@@ -361,6 +361,8 @@ def test_verdicts_do_not_depend_on_how_documents_are_spread(spark, tmp_path):
         assert found[0][i][1] == pytest.approx(distance(shares([text], known), shares(good, known)), abs=1e-6)
 
 
-def test_counts_over_four_bytes_are_kept():
-    for counts in ([0, 7], [3, (1 << 32) + 5], []):
-        assert katz.unpack_counts(*katz.pack_counts(np.array(counts, dtype=np.int64))).tolist() == counts
+def test_packed_numbers_come_back():
+    for numbers in ([0, 7], [3, (1 << 32) + 5, 1 << 50], []):
+        given = np.array(numbers, dtype=np.int64)
+        assert katz.unpack(katz.pack(given), "i8").tolist() == numbers
+        assert katz.unpack_sorted(katz.pack_sorted(given.view(np.uint64))).tolist() == numbers
