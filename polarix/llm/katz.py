@@ -41,7 +41,7 @@ from polarix.llm.textblocks import BASE, Spans, mix, text_blocks, words
 #: Words in the longest n-grams.
 ORDER = 3
 K = 5
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
@@ -260,12 +260,13 @@ def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> Da
     chunks = docs.select("doc_id", "text", learnt.alias("learnt"), chunk.alias("chunk"))
     parts = shuffle_width(docs.sparkSession)
     answers = count_grams(chunks, parts, order)
-    release_shuffles(docs.sparkSession)
     totals = {k: np.zeros(K + 3, dtype=np.int64) for k in range(1, order + 1)}
     position = answers.where("chunk = -1").select("size", F.posexplode("totals")).groupBy("size", "pos").agg(F.sum("col").alias("n"))
     for r in position.collect():
         totals[r["size"]][r["pos"]] = r["n"]
-    scores = score_chunks(chunks, answers, totals, docs.where(learnt).count(), parts)
+    learnt_texts = docs.where(learnt).count()
+    release_shuffles(docs.sparkSession)
+    scores = score_chunks(chunks, answers, totals, learnt_texts, parts)
     release_shuffles(docs.sparkSession)
     texts = scores.where(F.col("kind") == TEXT).select("chunk", *COMPLETE, "score", "steps").groupBy("chunk")
     full = texts.cogroup(backoff_weights(scores).groupBy("chunk")).applyInArrow(
