@@ -14,7 +14,8 @@ Vocabulary and n-grams grow with the corpus, so nothing is broadcast but a few t
 1. Texts are dealt into chunks.  A chunk sends its distinct n-grams of every size, as sorted
    64-bit hashes with their training counts, to tables partitioned by hash range.
 2. Each partition adds up the counts and answers every chunk in the order it asked.
-   One chunk is named the owner of each n-gram, so that later sums see it once.
+   One chunk is named the owner of each n-gram, so that later sums see it once.  Answers also tell which
+   n-grams occur in a text that training leaves out: only such a text can back off, so no other context needs an ``alpha``.
 3. Chunks score their texts but for the ``alpha`` of each step that a token backs off.  From the n-grams
    that they own they add up what each context lost by discounting.
 4. Each chunk asks once for every distinct context that it backs off from, and is answered in the same way.
@@ -44,7 +45,7 @@ K = 5
 CHUNK_BYTES = 4 << 20
 START, END = np.uint64(1), np.uint64(2)
 
-ANSWERS = "chunk int, size int, part int, counts binary, owned binary, totals array<long>"
+ANSWERS = "chunk int, size int, part int, counts binary, owned binary, unlearnt binary, totals array<long>"
 
 
 def tokenise(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +113,10 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, "u8"), dtype=np.uint64)
 
 
+def unpack_bits(packed: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, dtype=np.uint8), count=size).astype(bool)
+
+
 def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
     """Corpus-wide counts of every chunk's n-grams, in the order of their hashes."""
 
@@ -122,11 +127,12 @@ def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
         for size, (grams, _) in enumerate(grams_of(tokens, first, order), 1):
             found, number = np.unique(grams, return_inverse=True)
             counts = np.bincount(number[learnt], minlength=len(found))
+            unlearnt = np.bincount(number[~learnt], minlength=len(found)) > 0
             cuts = range_cuts(found, parts)
-            rows += [(key[0].as_py(), size, i, pack_sorted(found[a:b]), pack(counts[a:b]))
+            rows += [(key[0].as_py(), size, i, pack_sorted(found[a:b]), pack(counts[a:b]), np.packbits(unlearnt[a:b]).tobytes())
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                        names=["chunk", "size", "part", "grams", "counts"])
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "grams", "counts", "unlearnt"])
 
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
         grams = [unpack_sorted(x) for x in asked["grams"].to_pylist()]
@@ -135,15 +141,18 @@ def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
         total = np.bincount(number, counts, len(found)).astype(np.int64)
         owned = np.zeros(len(number), dtype=bool)
         owned[np.unique(number, return_index=True)[1]] = True
-        cuts = np.cumsum([0] + [len(g) for g in grams])
+        sizes = [len(g) for g in grams]
+        cuts = np.cumsum([0] + sizes)
+        unlearnt = np.zeros(len(found), dtype=bool)
+        unlearnt[number[np.concatenate([unpack_bits(x, n) for x, n in zip(asked["unlearnt"].to_pylist(), sizes)])]] = True
         size, part = (k.as_py() for k in key)
-        rows = [(chunk, size, part, pack(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), None)
+        rows = [(chunk, size, part, pack(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), np.packbits(unlearnt[number[a:b]]).tobytes(), None)
                 for chunk, a, b in zip(asked["chunk"].to_pylist(), cuts, cuts[1:])]
-        rows.append((-1, size, part, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
-        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "counts", "owned", "totals"])
+        rows.append((-1, size, part, None, None, None, [int(total.sum()), int((total > 0).sum()), *np.bincount(np.minimum(total, K + 2), minlength=K + 3)[1 : K + 2].tolist()]))
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["chunk", "size", "part", "counts", "owned", "unlearnt", "totals"])
 
-    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk int, size int, part int, grams binary, counts binary")
+    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk int, size int, part int, grams binary, counts binary, unlearnt binary")
     return settle(asked.groupBy("size", "part").applyInArrow(answer, ANSWERS), "ngrams")
 
 
@@ -165,7 +174,7 @@ def _rows(kind: int, n: int, **given) -> pa.Table:
 
 def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.ndarray], learnt_texts: int, parts: int) -> DataFrame:
     """Rows of three kinds: texts with their scores but for alphas, and the numbers of the contexts they back off
-    from; these contexts, each once a chunk, by range; contexts with the mass that discounting takes from what
+    from; these contexts, each once a chunk, by range; contexts that some text may back off from, with the mass that discounting takes from what
     follows them and the mass that the shorter context gives the same words, by range."""
     all_tokens, vocabulary = (float(x) for x in totals[1][:2])
     factors = {size: discounts(n[2:]) for size, n in totals.items()}
@@ -185,10 +194,10 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
         for size, (grams, context) in enumerate(grams_of(tokens, first, len(totals)), 1):
             mine = answered.filter(pc.equal(answered["size"], size))
             counts = [unpack(c, "i8") for c in mine["counts"].to_pylist()]
-            owned = np.concatenate([np.unpackbits(np.frombuffer(o, dtype=np.uint8), count=len(c)) for o, c in zip(mine["owned"].to_pylist(), counts)]).astype(bool)
+            owned, unlearnt = (np.concatenate([unpack_bits(x, len(c)) for x, c in zip(mine[name].to_pylist(), counts)]) for name in ("owned", "unlearnt"))
             counts = np.concatenate(counts)
-            _, at, number = np.unique(grams, return_index=True, return_inverse=True)
-            count = counts[number]
+            _, at, number_of_token = np.unique(grams, return_index=True, return_inverse=True)
+            count = counts[number_of_token]
             if size == 1:
                 share = (count + 1) / (all_tokens + vocabulary + 1)
                 logs = base = np.log10(share)
@@ -202,11 +211,13 @@ def score_chunks(chunks: DataFrame, answers: DataFrame, totals: dict[int, np.nda
                 back = np.flatnonzero((count == 0) & (before > 0))
                 left.append(context[back])
                 places.append(back)
-                at = at[owned & (counts > 0)]
+                needed = np.concatenate(([True], wanted[:-1]))
+                needed[first[:-1]] = True
+                at = at[owned & (counts > 0) & needed[at]]
                 contexts, number = np.unique(context[at], return_inverse=True)
                 lost, below = (np.bincount(number, x[at], len(contexts)) for x in (lost, below))
                 out.append(by_range(MASS, chunk, contexts, lost=lost.astype(np.float32), below=np.rint(below * FINE).astype(np.int64)))
-            shorter = count
+            shorter, wanted = count, unlearnt[number_of_token]
         asked, number = np.unique(np.concatenate(left), return_inverse=True)
         out.append(by_range(ASKED, chunk, asked))
         places = np.concatenate(places)
