@@ -36,13 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarix.llm.stats import per_text
-from polarix.llm.tables import read_table, release_shuffles, settle, shuffle_width
+from polarix.llm.tables import read_table, release_shuffles, settle
 from polarix.llm.textblocks import BASE, Spans, mix, text_blocks, words
 
 #: Words in the longest n-grams.
 ORDER = 3
 K = 5
 CHUNK_BYTES = 4 << 20
+#: Text for each range of hashes, so that a range's n-grams fit one worker whatever the size of the corpus.
+RANGE_BYTES = 8 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 ANSWERS = "chunk int, size int, part int, counts binary, owned binary, unlearnt binary, totals array<long>"
@@ -117,14 +119,16 @@ def unpack_bits(packed: bytes, size: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, dtype=np.uint8), count=size).astype(bool)
 
 
-def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
-    """Corpus-wide counts of every chunk's n-grams, in the order of their hashes."""
+def count_grams(chunks: DataFrame, parts: int, sizes: range) -> DataFrame:
+    """Corpus-wide counts of every chunk's n-grams of some sizes, in the order of their hashes."""
 
     def ask(key: tuple, texts: pa.Table) -> pa.Table:
         tokens, first = tokenise(texts["text"])
         learnt = np.repeat(texts["learnt"].to_numpy().astype(bool), np.diff(first))
         rows = []
-        for size, (grams, _) in enumerate(grams_of(tokens, first, order), 1):
+        for size, (grams, _) in enumerate(grams_of(tokens, first, sizes[-1]), 1):
+            if size not in sizes:
+                continue
             found, number = np.unique(grams, return_inverse=True)
             counts = np.bincount(number[learnt], minlength=len(found))
             unlearnt = np.bincount(number[~learnt], minlength=len(found)) > 0
@@ -141,10 +145,10 @@ def count_grams(chunks: DataFrame, parts: int, order: int) -> DataFrame:
         total = np.bincount(number, counts, len(found)).astype(np.int64)
         owned = np.zeros(len(number), dtype=bool)
         owned[np.unique(number, return_index=True)[1]] = True
-        sizes = [len(g) for g in grams]
-        cuts = np.cumsum([0] + sizes)
+        lengths = [len(g) for g in grams]
+        cuts = np.cumsum([0] + lengths)
         unlearnt = np.zeros(len(found), dtype=bool)
-        unlearnt[number[np.concatenate([unpack_bits(x, n) for x, n in zip(asked["unlearnt"].to_pylist(), sizes)])]] = True
+        unlearnt[number[np.concatenate([unpack_bits(x, n) for x, n in zip(asked["unlearnt"].to_pylist(), lengths)])]] = True
         size, part = (k.as_py() for k in key)
         rows = [(chunk, size, part, pack(total[number[a:b]]), np.packbits(owned[a:b]).tobytes(), np.packbits(unlearnt[number[a:b]]).tobytes(), None)
                 for chunk, a, b in zip(asked["chunk"].to_pylist(), cuts, cuts[1:])]
@@ -269,8 +273,12 @@ def score_documents(docs: DataFrame, learnt: F.Column, order: int = ORDER) -> Da
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // CHUNK_BYTES) or 1)).cast("int")
     chunks = docs.select("doc_id", "text", learnt.alias("learnt"), chunk.alias("chunk"))
-    parts = shuffle_width(docs.sparkSession)
-    answers = count_grams(chunks, parts, order)
+    parts = -(-size // RANGE_BYTES) or 1
+    # One pass for each longer size: its n-grams needn't lie on disk together with the others.
+    answers = count_grams(chunks, parts, range(1, min(order, 2) + 1))
+    for longer in range(3, order + 1):
+        release_shuffles(docs.sparkSession)
+        answers = answers.union(count_grams(chunks, parts, range(longer, longer + 1)))
     totals = {k: np.zeros(K + 3, dtype=np.int64) for k in range(1, order + 1)}
     position = answers.where("chunk = -1").select("size", F.posexplode("totals")).groupBy("size", "pos").agg(F.sum("col").alias("n"))
     for r in position.collect():
