@@ -138,16 +138,19 @@ def assign_row_id(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def hash_split(doc_id, seed: int = 2018, train_percent: int = 70):
-    """'fit' or 'validation' from the md5 of '<seed>:<doc_id>'.
+def hash_bucket(column: str, buckets: int = 100, seed: int = 2018):
+    """A number below ``buckets`` from the md5 of '<seed>:<value>'.
 
-    The first eight hex digits of the digest, read as an unsigned integer,
-    modulo 100 decide the part, so the split never depends on partitioning,
-    row order or the run.
+    The first eight hex digits of the digest, read as an unsigned integer, decide,
+    so the number never depends on partitioning, row order or the run.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(doc_id).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return F.when(bucket < train_percent, F.lit("fit")).otherwise(F.lit("validation"))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(column).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets
+
+
+def hash_split(doc_id, seed: int = 2018, train_percent: int = 70):
+    """'fit' or 'validation' by the hash bucket of the key."""
+    return F.when(hash_bucket(doc_id, 100, seed) < train_percent, F.lit("fit")).otherwise(F.lit("validation"))
 
 
 def train_validation_split(train_corpus: DataFrame, seed: int = 2018, train_percent: int = 70,

@@ -72,6 +72,10 @@ def term_stats(docs: DataFrame, by: tuple[str, ...] = (), words: str = "filtered
     )
 
 
+class CannotFit(ValueError):
+    """The training documents don't allow a featuriser or model to be fitted."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Fitted vocabulary: terms in index order with their train statistics."""
@@ -128,7 +132,7 @@ def fit_vocabulary(train_stats: DataFrame, size: int = VOCAB_SIZE, min_df: int =
             if kept >= size:
                 break
         if threshold is None:
-            raise ValueError(f"empty vocabulary: no term is in {min_df} or more training documents")
+            raise CannotFit(f"empty vocabulary: no term is in {min_df} or more training documents")
         top = (
             candidates.where(_octave(F.col("total")) >= threshold)
             .orderBy(F.col("total").desc(), F.col("term").asc())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarix.operators import svm
+from polarix.operators.features import CannotFit
 
 # Settings of the comparison job.
 BAYES_SMOOTHING = 1.0
@@ -38,7 +39,7 @@ def class_counts(train: DataFrame, label: str = "label") -> dict[float, int]:
     counts = {float(r[label]): int(r["count"]) for r in train.groupBy(label).count().collect()}
     missing = [c for c in (0.0, 1.0) if counts.get(c, 0) == 0]
     if missing:
-        raise ValueError(f"the training set has no document of class {missing}; both classes are needed")
+        raise CannotFit(f"the training set has no document of class {missing}; both classes are needed")
     return counts
 
 
@@ -49,15 +50,15 @@ def _positive(vector_col: str) -> F.Column:
 # --- naive Bayes -----------------------------------------------------------
 
 def fit_bayes(train: DataFrame, features: str = "features", label: str = "label",
-              smoothing: float = BAYES_SMOOTHING) -> NaiveBayesModel:
+              smoothing: float = BAYES_SMOOTHING, weight: str | None = None) -> NaiveBayesModel:
     """Multinomial naive Bayes with add-``smoothing`` on features and priors.
 
     log prior_c = ln((n_c + 1) / (N + 2)); theta_cj = ln((S_cj + 1) / (sum_j S_cj + V)).
-    One aggregation of feature sums per class.
+    One aggregation of feature sums per class.  With a ``weight`` column, each row counts that much in all of them.
     """
     class_counts(train, label)
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol=features, labelCol=label)
-    return nb.fit(train)
+    return (nb.setWeightCol(weight) if weight else nb).fit(train)
 
 
 def bayes_table(spark: SparkSession, model: NaiveBayesModel, index_name: str = "term_index") -> DataFrame:

@@ -66,14 +66,18 @@ def load_version(spark: SparkSession, folder: str, number: int | None = None) ->
     return BayesVersion(vocabulary, NaiveBayesModel.load(os.path.join(path, "model")))
 
 
-def labelled_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled messages that the stream has kept, as documents; each message counts once."""
+def kept_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the stream has kept, as documents; each message counts once."""
     out = StreamOutputs(new_folder(spark, "incoming"))
     run_ingest(spark, src.read_incoming_stream(spark, folder), out).awaitTermination()
-    clean = read_table(spark, out.path("clean"), CLEAN_SCHEMA).where("label is not null")
+    clean = read_table(spark, out.path("clean"), CLEAN_SCHEMA)
     return fx.add_filtered(clean.select(F.col("event_id").alias("doc_id"), "label", "text")).drop("text")
 
 
+def labelled_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return kept_messages(spark, folder).where("label is not null")
+
+
 def retrain(spark: SparkSession, docs: DataFrame, messages: DataFrame, saved: str) -> DataFrame:
     """Compare the model of the training documents with one that also learns from the messages, and save
     the one that ranks the test documents better in the folder ``saved``."""
