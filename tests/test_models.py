@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -168,6 +169,15 @@ def test_svm_is_the_same_from_one_block_and_from_many(spark):
     assert one.coefficients[4] == 0.0
 
 
+def test_svm_blocks_hold_each_entry_once():
+    """Every step reads the blocks anew, so their size sets its time."""
+    lengths = np.full(1000, 50)
+    indices = np.tile(np.arange(50, dtype=np.int32), 1000)
+    block = svm.Block(lengths, indices, np.ones(50_000), np.ones(1000), 60)
+    assert len(pickle.dumps(block)) < 16 * 50_000
+    assert block.total(np.full(1000, 2.0)).tolist() == [2000.0] * 50 + [0.0] * 10 + [2000.0]
+
+
 def test_forest_is_the_same_from_two_layouts(spark):
     _, X, y = synthetic(spark)
     rows = [(i, float(y[i]), Vectors.dense(X[i])) for i in range(len(y))]
