@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -160,6 +160,19 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * THRESHOLD).select("a", "b")
 
 
+def may_link() -> Column:
+    """Whether sizes and bitmaps of two sets leave room for a link.  The cheapest tests come first, so that most pairs end there:
+    sizes, then a quarter of the bitmap, then all of it."""
+    both = F.col("n") + F.col("n_a")
+    fits = F.least("shared", "shared_a") * (100 + THRESHOLD) >= both * THRESHOLD
+    differ = both - F.col("shared") - F.col("shared_a")
+    for i in range(BITMAP_WORDS):
+        differ = differ + F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("bitmap_a")[i]))
+        if i + 1 in (BITMAP_WORDS // 4, BITMAP_WORDS):
+            fits = fits & (differ * (100 + THRESHOLD) <= both * (100 - THRESHOLD))
+    return fits
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """node and component of all sets that link with another."""
     shared = F.size("tokens")
@@ -176,12 +189,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
                                                           F.col("shared").alias("shared_a"), F.col("component").alias("of_a"), F.col("bitmap").alias("bitmap_a"))
     inside = open_keys.where("doc_id <> head").select("key", F.col("doc_id").alias("b"), "n", "shared", "component", "main", "bitmap")
     apart = (F.col("of_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-    both = F.col("n") + F.col("n_a")
-    differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("bitmap_a")[i])) for i in range(BITMAP_WORDS)),
-                 both - F.col("shared") - F.col("shared_a"))
-    most = F.least("shared", "shared_a", F.floor((both - differ) / 2))
-    may_link = most * 100 >= (both - most) * THRESHOLD
-    second = outside.join(inside, "key").where(apart & may_link).select("a", "b").distinct()
+    second = outside.join(inside, "key").where(apart & may_link()).select("a", "b").distinct()
     return components(first.unionByName(verify(second, sets)))
 
 

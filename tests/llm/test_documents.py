@@ -366,3 +366,19 @@ def test_packed_numbers_come_back():
         given = np.array(numbers, dtype=np.int64)
         assert katz.unpack(katz.pack(given), "i8").tolist() == numbers
         assert katz.unpack_sorted(katz.pack_sorted(given.view(np.uint64))).tolist() == numbers
+
+
+def test_the_pair_test_passes_all_links_and_few_others(spark):
+    rng = np.random.default_rng(4)
+    rows, linked = [], []
+    for _ in range(400):
+        a = set(rng.integers(0, 1 << 60, rng.integers(5, 300)).tolist())
+        gone, added = rng.choice([0.0, 0.1, 0.2, 1.0]), rng.integers(0, 1 + len(a) // 8)
+        b = {x for x in a if rng.random() >= gone} | set(rng.integers(0, 1 << 60, added).tolist())
+        if b:
+            rows.append((len(b), len(b), jaccard.bitmap(list(b)).tolist(), len(a), len(a), jaccard.bitmap(list(a)).tolist()))
+            linked.append(100 * len(a & b) >= 75 * len(a | b))
+    pairs = spark.createDataFrame(rows, "n long, shared long, bitmap array<long>, n_a long, shared_a long, bitmap_a array<long>")
+    found = [r[0] for r in pairs.select(jaccard.may_link()).collect()]
+    assert sum(linked) > 50 and all(f for f, link in zip(found, linked) if link)
+    assert sum(found) < sum(linked) + 40
