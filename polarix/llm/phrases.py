@@ -159,29 +159,39 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return counted.select("key", "n")
 
 
-def _named(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """lang, phrase (its words joined by spaces), words (their number) and n of every counted phrase."""
+def phrase_names(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """key, lang, phrase (its words joined by spaces) and words (their number) of every counted phrase and perhaps
+    some others, at least once; each task names a phrase only where it first meets it."""
     wanted = docs.sparkSession.sparkContext.broadcast(slot_map(counts, "key", SLOT_BITS))
 
-    def name(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        languages = batch.column("lang").fill_null(UNKNOWN_LANGUAGE)
-
-        def rows(keys: np.ndarray, texts: np.ndarray, phrases: list[str], k: int) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), languages.take(pa.array(texts)), pa.array(phrases, pa.string()),
-                                               pa.array(np.full(len(keys), k, dtype=np.int32))], names=["key", "lang", "phrase", "words"])
-
-        for a, block in _blocks(batch):
-            keys, first, _ = block.words_by_language()
-            yield rows(keys, a + first, [""] * len(keys), 0)
-            found = lambda x: np.where(holds(wanted.value, slots_of(x, SLOT_BITS)), 0, NEVER)
-            for k, places, keys, _ in block.levels(found):
-                keys, first = np.unique(keys, return_index=True)
-                frequent = found(keys) != NEVER
-                places = places[first[frequent]]
-                yield rows(keys[frequent], a + block.text_of[places], block.texts(places, k), k)
-
-    named = map_batches(docs.select("lang", "text"), name, "key long, lang string, phrase string, words int")
-    once = named.groupBy("key").agg(*(F.min(c).alias(c) for c in ("lang", "phrase", "words")))
+    def rows(languages: pa.Array, keys: np.ndarray, texts: np.ndarray, phrases: list[str], k: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), languages.take(pa.array(texts)), pa.array(phrases, pa.string()),
+                                           pa.array(np.full(len(keys), k, dtype=np.int32))], names=["key", "lang", "phrase", "words"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = [np.empty(0, dtype=np.uint64)] * (LONGEST + 1)
+        found = lambda x: np.where(holds(wanted.value, slots_of(x, SLOT_BITS)), 0, NEVER)
+        for batch in batches:
+            languages = batch.column("lang").fill_null(UNKNOWN_LANGUAGE)
+            for a, block in _blocks(batch):
+                keys, first, _ = block.words_by_language()
+                yield rows(languages, keys, a + first, [""] * len(keys), 0)
+                for k, places, keys, _ in block.levels(found):
+                    held = np.flatnonzero(found(keys) != NEVER)
+                    keys, first = np.unique(keys[held], return_index=True)
+                    at = np.searchsorted(done[k], keys)
+                    new = np.append(done[k], np.uint64(0))[at] != keys
+                    new |= at == len(done[k])
+                    done[k] = np.insert(done[k], at[new], keys[new])
+                    places = places[held[first[new]]]
+                    yield rows(languages, keys[new], a + block.text_of[places], block.texts(places, k), k)
+
+    return docs.select("lang", "text").mapInArrow(name, "key long, lang string, phrase string, words int")
+
+
+def _named(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """lang, phrase, words and n of every counted phrase."""
+    once = phrase_names(docs, counts).groupBy("key").agg(*(F.min(c).alias(c) for c in ("lang", "phrase", "words")))
     return once.join(counts, "key").drop("key")
 
 

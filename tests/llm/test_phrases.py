@@ -55,3 +55,10 @@ def test_collocations_equal_plain_counting(spark):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_a_task_names_each_phrase_once(spark):
+    text = "one two three four " * 40_000
+    docs = spark.createDataFrame([("en", text)] * 6, "lang string, text string").coalesce(1)
+    names = [r["phrase"] for r in phrases.phrase_names(docs, phrases.frequent_phrases(docs)).where("words > 0").collect()]
+    assert len(names) == len(set(names)) == 16
