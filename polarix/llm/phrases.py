@@ -10,7 +10,7 @@ are never counted.
 
 Which phrases have reached the threshold, and in which scan, is kept in a table of ``2 ** SLOT_BITS``
 slots addressed by the phrase's hash.  Phrases that share a slot may start early, which costs time but
-changes no count: a phrase's start depends on its slots alone, and slots never change once set.
+changes no count: a phrase starts with the latest slot of all phrases in it, and slots never change once set.
 
 Texts that are null have no words, a null language counts as ``und``, and repeated rows count each time.
 """
@@ -78,7 +78,7 @@ class Phrases:
 
     def levels(self, reached: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each number of words: the first words of all phrases whose parts have been reached, their keys, and
-        when the later part was.  ``reached`` says since when a key has been, or NEVER."""
+        since when all of them have been.  ``reached`` says since when a key's slot has been, or NEVER."""
         n, joined = len(self.hashes), self.hashes
         since, places = np.zeros(n, dtype=np.uint8), np.arange(n)
         for k in range(1, LONGEST + 1):
@@ -91,7 +91,8 @@ class Phrases:
             if len(joined) < 2 or k == LONGEST:
                 break
             level = np.full(len(joined), NEVER, dtype=np.uint8)
-            level[places] = reached(keys)
+            # A shared slot may be older than the phrase's own start, but nothing around the phrase was seen before that.
+            level[places] = np.maximum(reached(keys), since[places])
 
     def texts(self, places: np.ndarray, k: int) -> list[str]:
         """The ``k`` words from each place on, joined by spaces."""

@@ -4,6 +4,9 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from polarix.llm import phrases
 
 
@@ -53,6 +56,14 @@ def test_collocations_equal_plain_counting(spark):
     assert {tuple(r) for r in found.collect()} == plain(rows, 12, 40)
 
 
+def test_a_phrase_starts_with_its_latest_part_even_if_slots_are_shared():
+    """The slot of "a b" was set early, by another phrase, while its word "a" was reached in scan 4 only."""
+    (_, block), = phrases._blocks(pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["a b c"]}))
+    reached = {1: [4, 1, 1], 2: [1, 1]}
+    starts = {k: since.tolist() for k, _, _, since in block.levels(lambda keys: np.array(reached[int(keys[0]) & 7], dtype=np.uint8))}
+    assert starts == {1: [0, 0, 0], 2: [4, 1], 3: [4]}
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
