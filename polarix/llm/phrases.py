@@ -39,6 +39,7 @@ TOP = 2000
 ABSORBED = 80
 SHARDS = 3
 SLOT_BITS = 24
+ADDRESS_BITS = 24
 NEVER = 255
 UNKNOWN_LANGUAGE = "und"
 
@@ -112,23 +113,32 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Phrases]]:
         yield a, Phrases(data, offsets, languages[a:b])
 
 
+def _address() -> Column:
+    """A short hash by which a text is found again."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 64 - ADDRESS_BITS)
+
+
 def _scan(docs: DataFrame, step: int, known: Broadcast) -> DataFrame:
-    """key, start (the scan it became active in) and n of the phrases active in this scan."""
+    """key, seen and n of the phrases active in this scan.  ``seen`` holds the scan a phrase became active in and,
+    in its lowest ``ADDRESS_BITS``, the address of a text with it."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        def rows(keys: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(n)], names=["key", "start", "n"])
+        addresses = batch.column("address").to_numpy()
 
-        for _, block in _blocks(batch):
+        def rows(keys: np.ndarray, start: np.ndarray, texts: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            seen = (start.astype(np.int64) << ADDRESS_BITS) | addresses[texts]
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen), pa.array(n)], names=["key", "seen", "n"])
+
+        for a, block in _blocks(batch):
             if step < SHARDS:
-                keys, _, n = block.words_by_language()
-                yield rows(keys, np.zeros(len(keys)), n)
-            for _, _, keys, start in block.levels(lambda x: known.value[slots_of(x, SLOT_BITS)]):
+                keys, first, n = block.words_by_language()
+                yield rows(keys, np.zeros(len(keys)), a + first, n)
+            for _, places, keys, start in block.levels(lambda x: known.value[slots_of(x, SLOT_BITS)]):
                 now = step - SHARDS < start.astype(np.int16)
                 keys, first, n = np.unique(keys[now], return_index=True, return_counts=True)
-                yield rows(keys, start[now][first], n)
+                yield rows(keys, start[now][first], a + block.text_of[places[now][first]], n)
 
-    return map_batches(docs, count, "key long, start int, n long")
+    return map_batches(docs, count, "key long, seen long, n long")
 
 
 def _length(key: str = "key") -> Column:
@@ -136,64 +146,67 @@ def _length(key: str = "key") -> Column:
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """key and n of every phrase, single words included, with at least ``threshold`` occurrences, and of
-    all words of each language under the key of no words."""
+    """key, n and the address of a text with it for every phrase, single words included, with at least ``threshold``
+    occurrences, and for all words of each language under the key of no words."""
     spark = docs.sparkSession
     dealt = new_folder(spark, "phrase-shards")
-    docs.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")).write.partitionBy("shard").parquet(dealt)
-    texts = spark.read.schema("lang string, text string, shard int").parquet(dealt)
+    docs.select("lang", "text", _address().alias("address"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")).write.partitionBy("shard").parquet(dealt)
+    texts = spark.read.schema("lang string, text string, address long, shard int").parquet(dealt)
     since = np.full(1 << SLOT_BITS, NEVER, dtype=np.uint8)
     counted, step, last = None, 0, 0
     while step < last + SHARDS:
         known = spark.sparkContext.broadcast(since)
-        found = _scan(texts.where(F.col("shard") == step % SHARDS).select("lang", "text"), step, known)
+        found = _scan(texts.where(F.col("shard") == step % SHARDS).drop("shard"), step, known)
         rows = found if counted is None else found.unionByName(counted)
         frequent = (F.col("n") >= threshold) | (_length() == 0)
-        open_still = F.col("start") + SHARDS > step + 1
-        counted = settle(rows.groupBy("key").agg(F.min("start").alias("start"), F.sum("n").alias("n")).where(frequent | open_still), "phrase-counts")
+        open_still = F.shiftright("seen", ADDRESS_BITS) + SHARDS > step + 1
+        counted = settle(rows.groupBy("key").agg(F.min("seen").alias("seen"), F.sum("n").alias("n")).where(frequent | open_still), "phrase-counts")
         known.destroy()
         parts = counted.where((F.col("n") >= threshold) & _length().between(1, LONGEST - 1))
         reached = np.unpackbits(slot_map(parts, "key", SLOT_BITS), bitorder="little").view(bool) & (since == NEVER)
         step += 1
         if reached.any():
             since[reached] = last = step
-    return counted.select("key", "n")
+    return counted.select("key", "n", F.col("seen").bitwiseAND(F.lit((1 << ADDRESS_BITS) - 1)).alias("address"))
 
 
 def phrase_names(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """key, lang, phrase (its words joined by spaces) and words (their number) of every counted phrase and perhaps
-    some others, at least once; each task names a phrase only where it first meets it."""
-    wanted = docs.sparkSession.sparkContext.broadcast(slot_map(counts, "key", SLOT_BITS))
+    """key, lang, phrase (its words joined by spaces) and words (their number) of every counted phrase, taken from the text
+    that its count points at.  Only texts that share an address may name one twice."""
+    held = docs.sparkSession.sparkContext.broadcast(slot_map(counts, "key", SLOT_BITS))
 
     def rows(languages: pa.Array, keys: np.ndarray, texts: np.ndarray, phrases: list[str], k: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), languages.take(pa.array(texts)), pa.array(phrases, pa.string()),
                                            pa.array(np.full(len(keys), k, dtype=np.int32))], names=["key", "lang", "phrase", "words"])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = [np.empty(0, dtype=np.uint64)] * (LONGEST + 1)
-        found = lambda x: np.where(holds(wanted.value, slots_of(x, SLOT_BITS)), 0, NEVER)
+        done = np.empty(0, dtype=np.uint64)
         for batch in batches:
             languages = batch.column("lang").fill_null(UNKNOWN_LANGUAGE)
             for a, block in _blocks(batch):
+                wanted = batch.column("wanted").slice(a, len(block.languages)).flatten().to_numpy().view(np.uint64)
+                wanted = np.setdiff1d(wanted, done)
                 keys, first, _ = block.words_by_language()
-                yield rows(languages, keys, a + first, [""] * len(keys), 0)
-                for k, places, keys, _ in block.levels(found):
-                    held = np.flatnonzero(found(keys) != NEVER)
-                    keys, first = np.unique(keys[held], return_index=True)
-                    at = np.searchsorted(done[k], keys)
-                    new = np.append(done[k], np.uint64(0))[at] != keys
-                    new |= at == len(done[k])
-                    done[k] = np.insert(done[k], at[new], keys[new])
-                    places = places[held[first[new]]]
-                    yield rows(languages, keys[new], a + block.text_of[places], block.texts(places, k), k)
-
-    return docs.select("lang", "text").mapInArrow(name, "key long, lang string, phrase string, words int")
+                new = np.isin(keys, wanted)
+                named = [keys[new]]
+                yield rows(languages, keys[new], a + first[new], [""] * len(named[0]), 0)
+                for k, places, keys, _ in block.levels(lambda x: np.where(holds(held.value, slots_of(x, SLOT_BITS)), 0, NEVER)):
+                    new = np.flatnonzero(np.isin(keys, wanted))
+                    keys, first = np.unique(keys[new], return_index=True)
+                    places = places[new[first]]
+                    named.append(keys)
+                    yield rows(languages, keys, a + block.text_of[places], block.texts(places, k), k)
+                done = np.concatenate([done, *named])
+
+    here = counts.groupBy("address").agg(F.collect_list("key").alias("wanted"))
+    texts = docs.select("lang", "text", _address().alias("address")).join(here, "address")
+    return texts.select("lang", "text", "wanted").mapInArrow(name, "key long, lang string, phrase string, words int")
 
 
 def _named(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """lang, phrase, words and n of every counted phrase."""
     once = phrase_names(docs, counts).groupBy("key").agg(*(F.min(c).alias(c) for c in ("lang", "phrase", "words")))
-    return once.join(counts, "key").drop("key")
+    return once.join(counts.select("key", "n"), "key").drop("key")
 
 
 def _inner(words: Column, length: Column) -> Column:

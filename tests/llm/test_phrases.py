@@ -73,3 +73,10 @@ def test_a_task_names_each_phrase_once(spark):
     docs = spark.createDataFrame([("en", text)] * 6, "lang string, text string").coalesce(1)
     names = [r["phrase"] for r in phrases.phrase_names(docs, phrases.frequent_phrases(docs)).where("words > 0").collect()]
     assert len(names) == len(set(names)) == 16
+
+
+def test_each_phrase_is_named_once_however_many_tasks_there_are(spark):
+    """Made-up texts with the same phrases in every partition."""
+    docs = spark.createDataFrame([("en", f"one two three four x{i}") for i in range(80)], "lang string, text string").repartition(8)
+    names = [r["phrase"] for r in phrases.phrase_names(docs, phrases.frequent_phrases(docs)).where("words > 0").collect()]
+    assert len(names) == len(set(names)) == 10
