@@ -169,6 +169,19 @@ def test_svm_is_the_same_from_one_block_and_from_many(spark):
     assert one.coefficients[4] == 0.0
 
 
+def test_svm_takes_no_job_for_each_gradient_step(spark, monkeypatch):
+    """Conjugate gradients run in one task over the documents near the bend, not as one job a step.  Made-up counts, random labels."""
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.random() < 0.5), Vectors.dense(x)) for x in rng.poisson(0.5, size=(1500, 60)).astype(float)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    steps, whole = [], svm.ManyBlocks.sum
+    monkeypatch.setattr(svm.ManyBlocks, "sum", lambda self, step, *args: steps.append(step.__name__) or whole(self, step, *args))
+    many = svm.fit(df, "features", "label", 0.1, entries_per_task=30_000)
+    assert steps.count("pull") > steps.count("bend")
+    one = svm.fit(df, "features", "label", 0.1)
+    assert np.allclose(one.coefficients.toArray(), many.coefficients.toArray(), atol=1e-4)
+
+
 def test_svm_blocks_hold_each_entry_once():
     """Every step reads the blocks anew, so their size sets its time."""
     lengths = np.full(1000, 50)
