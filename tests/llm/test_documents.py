@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -382,3 +384,18 @@ def test_the_pair_test_passes_all_links_and_few_others(spark):
     found = [r[0] for r in pairs.select(jaccard.may_link()).collect()]
     assert sum(linked) > 50 and all(f for f, link in zip(found, linked) if link)
     assert sum(found) < sum(linked) + 40
+
+
+def test_stretches_take_little_memory():
+    """Several tasks share an executor, so each may only hold a small part of its texts as arrays.  Made-up text."""
+    rng = np.random.default_rng(2)
+    texts = [bytes(rng.integers(97, 123, 4000, dtype=np.uint8)).decode() for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(len(x) for x in repeats._stretches(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 1000
+    assert peak < 120 << 20, peak
