@@ -1,4 +1,4 @@
-"""The four classifiers, fitted with Spark ML on ``label, features`` rows.
+"""The four classifiers, fitted on ``label, features`` rows.
 
 Every scorer returns the input rows plus ``margin`` (where the model has one),
 ``probability`` (probability of the positive class, good; none for the SVM)
@@ -14,13 +14,12 @@ from pyspark.ml.classification import (
     NaiveBayes,
     NaiveBayesModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarix.operators import svm
+from polarix.operators import forest, svm
 from polarix.operators.features import CannotFit
 
 # Settings of the comparison job.
@@ -138,9 +137,7 @@ def fit_forest(train: DataFrame, features: str = "features", label: str = "label
     cluster; the training rows stay where they are.
     """
     class_counts(train, label)
-    rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed,
-                                featuresCol=features, labelCol=label)
-    return rf.fit(train)
+    return forest.fit(train, features, label, trees, depth, bins, seed)
 
 
 def score_forest(model: RandomForestClassificationModel, docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from polarix.operators import models, svm
+from polarix.operators import forest, models, svm
 from polarix.plans.common import COUNTS, TFIDF, Featurizer, documents, only, spread
 
 
@@ -200,3 +200,52 @@ def test_forest_is_the_same_from_two_layouts(spark):
         forests.append(models.fit_forest(spread(df, len(y)), trees=10, depth=3))
     a, b = (f.toDebugString.split("\n", 1)[1] for f in forests)
     assert a == b
+
+
+def sparse_block(X, y, ranges):
+    rows, columns = np.nonzero(X)
+    return forest.Block(0, y, np.bincount(rows, minlength=len(X)), columns, X[rows, columns], ranges)
+
+
+def test_forest_blocks_hold_stored_entries_only():
+    """A wide vector with few entries must not take a number for every feature: levels read the blocks anew."""
+    X = np.zeros((500, 20_000))
+    X[np.arange(500), np.arange(500) % 40] = 1.0
+    ranges = forest.Ranges([np.array([0.5])] * 20_000)
+    assert len(pickle.dumps(sparse_block(X, np.arange(500) % 2, ranges))) < 500 * 20_000 / 10
+
+
+def test_forest_splits_are_the_best_ones():
+    """Every node's split has the largest fall in impurity of all features and bounds.  Made-up values, some negative."""
+    rng = np.random.default_rng(3)
+    X = rng.integers(-2, 5, size=(400, 6)) * (rng.random((400, 6)) < 0.5) * 1.0
+    y = (X[:, 1] - X[:, 4] + rng.normal(size=400) > 0).astype(int)
+    values = [np.unique(x) for x in X.T]
+    ranges = forest.Ranges([(v[1:] + v[:-1]) / 2 for v in values])
+    growth, block = forest.Growth(ranges, 1, 7), sparse_block(X, y, ranges)
+    weight, splits, members = block.sample(7, 0), {}, {1: np.ones(400, dtype=bool)}
+    for nodes in ([1], [2, 3], [4, 5, 6, 7]):
+        totals, found = growth.best(0, nodes, block.count(growth, 0, splits, nodes))
+        for node, total in zip(nodes, totals):
+            inside = members[node]
+            classes = lambda chosen: np.bincount(y[chosen], weight[chosen], 2)
+            assert total.tolist() == classes(inside).tolist()
+            gains = {}
+            for feature in range(6):
+                for place, bound in enumerate(ranges.bounds[ranges.first[feature] :][: ranges.count[feature] - 1]):
+                    sides = [classes(inside & (X[:, feature] <= bound)), classes(inside & (X[:, feature] > bound))]
+                    if all(side.any() for side in sides):
+                        gains[feature, place] = forest.gini(total) - sum(s.sum() / total.sum() * forest.gini(s) for s in sides)
+            split = found[node]
+            assert split.gain == pytest.approx(max(gains.values())) == pytest.approx(gains[split.feature, split.place])
+            right = X[:, split.feature] > ranges.bounds[ranges.first[split.feature] + split.place]
+            members |= {2 * node: inside & ~right, 2 * node + 1: inside & right}
+        splits |= found
+
+
+def test_forest_of_empty_vectors_answers_with_the_larger_class(spark):
+    rows = [(float(i % 3 > 0), Vectors.sparse(4, [], [])) for i in range(90)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    model = models.fit_forest(df, trees=3, depth=2)
+    assert model.totalNumNodes == 3
+    assert {r["prediction"] for r in models.score_forest(model, df).collect()} == {1.0}
