@@ -32,7 +32,7 @@ from polarix.functions import records
 from polarix.functions.text import normalize
 from polarix.operators import features as fx
 from polarix.operators import metrics, models
-from polarix.plans.common import COUNTS, Featurizer, documents, persisted, sized
+from polarix.plans.common import COUNTS, Featurizer, documents, persisted
 from polarix.sources import lines as src
 from polarix.sources.workspace import anything_matches, new_folder, path_exists
 
@@ -112,13 +112,18 @@ class StreamOutputs:
         return self.path("checkpoint")
 
 
-# Messages per write task: a micro-batch is spread over the days it touches,
-# so fewer, fuller tasks keep the number of files per batch small.
-MESSAGES_PER_TASK = 1_000_000
+# Messages per write task.  Each task writes one range of arrival times, so it touches few days and
+# the number of files per batch stays small.
+MESSAGES_PER_TASK = 100_000
+
+
+def _by_arrival(df: DataFrame, rows: int) -> DataFrame:
+    tasks = -(-rows // MESSAGES_PER_TASK)
+    return df.repartitionByRange(tasks, "arrival_time", "event_id") if tasks > 1 else df.coalesce(1)
 
 
 def _overwrite(df: DataFrame, table: str, batch_id: int, rows: int | None = None) -> None:
-    writer = (sized(df, rows, MESSAGES_PER_TASK) if rows is not None else df).write.mode("overwrite")
+    writer = (_by_arrival(df, rows) if rows is not None else df).write.mode("overwrite")
     if rows is not None:
         writer = writer.partitionBy("arrival_day")
     writer.parquet(os.path.join(table, f"batch_id={batch_id}"))

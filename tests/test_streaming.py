@@ -160,3 +160,16 @@ def test_daily_quality_over_a_restart(spark, data_dir):
         expect = (len(found), share([r["prediction"] for r in found]), share([w in known for r in found for w in r["filtered"]]), len(labelled),
                   share([r["label"] for r in labelled]), share([r["label"] == r["prediction"] for r in labelled]))
         assert got[day] == pytest.approx(expect)
+
+
+def test_large_batches_are_written_in_ranges_of_arrival(spark, tmp_path, monkeypatch):
+    """No task writes a whole batch, and each file holds one range of arrival times.  Made-up messages of two days."""
+    monkeypatch.setattr(inc, "MESSAGES_PER_TASK", 100)
+    rows = spark.range(1000).select(
+        F.col("id").alias("event_id"), F.timestamp_seconds(F.col("id") * 7919 % 1000 * 170).alias("arrival_time"))
+    rows = rows.withColumn("arrival_day", inc.utc_day("arrival_time").cast("string")).repartition(6)
+    inc._overwrite(rows, str(tmp_path), 0, 1000)
+    written = spark.read.parquet(str(tmp_path)).groupBy(F.input_file_name().alias("file")).agg(
+        F.min("arrival_time").alias("a"), F.max("arrival_time").alias("b"), F.count("*").alias("n")).orderBy("a").collect()
+    assert sum(r["n"] for r in written) == 1000 and max(r["n"] for r in written) <= 200
+    assert all(r["b"] < s["a"] for r, s in zip(written, written[1:]))
