@@ -399,3 +399,14 @@ def test_stretches_take_little_memory():
         tracemalloc.stop()
     assert rows > 1000
     assert peak < 120 << 20, peak
+
+
+def test_a_passage_repeated_within_a_text_is_joined_once():
+    """Equal stretches of a text share a row, so a common passage doesn't multiply the rows of a join.  Made-up letters."""
+    rng = np.random.default_rng(4)
+    passage = bytes(rng.integers(97, 123, 700, dtype=np.uint8)).decode()
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([passage * 40, passage * 40])], names=["doc_id", "text"])
+    rows = [row for found in repeats._stretches(batch) for row in found.to_pylist()]
+    assert len(rows) < 40 < max(len(row["starts"]) for row in rows) + 2
+    for row in rows:
+        assert len({(passage * 40)[start : start + row["length"]] for start in row["starts"]}) == 1
