@@ -3,6 +3,7 @@
 import math
 import os
 import pickle
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -191,6 +192,22 @@ def test_svm_blocks_hold_each_entry_once():
     assert block.total(np.full(1000, 2.0)).tolist() == [2000.0] * 50 + [0.0] * 10 + [2000.0]
 
 
+def test_svm_sums_take_little_memory_besides_the_block():
+    """Arrays as long as the block's entries would leave the processor's cache at every step.  Made-up vectors, some empty."""
+    rng = np.random.default_rng(7)
+    lengths = rng.integers(0, 60, 50_000)
+    indices, values = rng.integers(0, 300, lengths.sum(), dtype=np.int32), rng.random(lengths.sum())
+    block = svm.Block(lengths, indices, values, np.ones(50_000), 300)
+    weights, each, row = rng.random(301), rng.random(50_000), np.repeat(np.arange(50_000), lengths)
+    tracemalloc.start()
+    times, total = block.times(weights), block.total(each)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < values.nbytes / 2
+    assert np.allclose(times, weights[-1] + np.bincount(row, values * weights[indices], 50_000))
+    assert np.allclose(total, [*np.bincount(indices, values * each[row], 300), each.sum()])
+
+
 def test_forest_is_the_same_from_two_layouts(spark):
     _, X, y = synthetic(spark)
     rows = [(i, float(y[i]), Vectors.dense(X[i])) for i in range(len(y))]
